@@ -1,0 +1,28 @@
+"""Size-checked broadcast.
+
+Small summary tables (one row per group, per bucket or per column) are joined
+back to row-level data. They are broadcast only after their row count is
+measured; beyond the bound the join stays a shuffle join, which adaptive
+execution may still convert at runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Persist a summary table, count it, and mark it for broadcast when small."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a row-level table with a summary table, broadcasting it when its size allows."""
+    return big.join(bounded(small, max_rows), on, how)
