@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import q
-from churnscope.functions.sizing import bounded
 
 DEFAULT_RANGES = 64
 
@@ -53,7 +52,7 @@ def ordered_prefix(
         drop_all = True
     else:
         drop_all = False
-    tagged = df.join(bounded(edges), keys, "inner")
+    tagged = df.join(edges, keys, "inner")
     tagged = tagged.withColumn(
         "_range", F.expr(f"size(filter(_edges, e -> e {cmp} CAST({primary_sql} AS DOUBLE)))")
     ).drop("_edges")
@@ -72,7 +71,7 @@ def ordered_prefix(
         "_range",
         *[F.coalesce(F.sum(f"_{s}_tot").over(offs_w), F.lit(0)).alias(f"_{s}_off") for s in sums],
     )
-    out = tagged.join(bounded(offsets), keys + ["_range"], "inner")
+    out = tagged.join(offsets, keys + ["_range"], "inner")
     for s in sums:
         through = F.col(f"_{s}_off") + F.col(f"_{s}_run")
         out = out.withColumn(f"{s}_through", through).withColumn(f"{s}_before", through - q(s))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.prefix import ordered_prefix
-from churnscope.functions.sizing import bounded
 
 GROUP = ("run_id", "split")
 LOG_LOSS_EPS = 2.220446049250313e-16  # machine epsilon of float64
@@ -47,7 +46,7 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
 
 def apply_threshold(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """Predicted class per scored row: 1 when the score reaches the run's threshold."""
-    thresholds = bounded(runs.select("run_id", "threshold"))
+    thresholds = runs.select("run_id", "threshold")
     out = scored.join(thresholds, "run_id", "inner")
     return out.withColumn("prediction", (F.col("score") >= F.col("threshold")).cast("int"))
 
@@ -148,7 +147,7 @@ def score_steps(scored: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     )
     pre = ordered_prefix(per, keys, ["score"], ["pos", "neg", "one"], descending=True)
     totals = per.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    out = pre.join(bounded(totals), keys, "inner")
+    out = pre.join(totals, keys, "inner")
     return out.select(
         *keys, "score", "pos", "neg",
         F.col("pos_through").alias("tp"), F.col("neg_through").alias("fp"),
@@ -253,7 +252,7 @@ def equal_width_bins(values: DataFrame, keys: Sequence[str], value: str, bins: i
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    small = bounded(rng)
+    small = rng
 
     def edge(k: Column) -> Column:
         return F.col("_lo") + (k * (F.col("_hi") - F.col("_lo"))) / bins
