@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,15 @@ from churnscope.functions.columns import q
 DEFAULT_RANGES = 64
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Persist an intermediate that one plan reads several times.
+
+    Memory and disk, so large inputs spill; a lost executor's blocks are
+    recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def ordered_prefix(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,6 +48,8 @@ def ordered_prefix(
     keys = list(keys)
     order = list(order)
     primary = order[0]
+    # The input is read three times (edges, ranges, totals); keep it once.
+    df = reused(df)
     probs = [i / ranges for i in range(1, ranges)]
     edges = df.groupBy(*[q(k) for k in keys]).agg(
         F.array_distinct(F.percentile_approx(q(primary).cast("double"), probs, 10000)).alias("_edges")

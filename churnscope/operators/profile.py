@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from churnscope.functions.columns import clean_double, is_numeric_type, missing, q
 from churnscope.functions.correlation import defined
 from churnscope.functions.order import repeat_rows
-from churnscope.functions.prefix import ordered_prefix
+from churnscope.functions.prefix import ordered_prefix, reused
 from churnscope.functions.stats import column_stats, exact_quantiles, long_values, value_counts
 
 log = logging.getLogger(__name__)
@@ -344,7 +344,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*").where(
         F.col("xa").isNotNull() & F.col("xb").isNotNull()
     )
-    dist = long.groupBy("col_a", "col_b", "xa", "xb").agg(F.count(F.lit(1)).alias("m"))
+    dist = reused(long.groupBy("col_a", "col_b", "xa", "xb").agg(F.count(F.lit(1)).alias("m")))
     ra = average_ranks(dist, ["col_a", "col_b"], "xa", "m").withColumnRenamed("rank", "ra")
     rb = average_ranks(dist, ["col_a", "col_b"], "xb", "m").withColumnRenamed("rank", "rb")
     ranked = dist.join(ra, ["col_a", "col_b", "xa"]).join(rb, ["col_a", "col_b", "xb"])

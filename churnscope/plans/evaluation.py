@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.prefix import reused
 from churnscope.operators import evaluate as ev
 from churnscope.sources import tables
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.distinct_scores(tables.model_scores(spark, data_dir))
+    return reused(ev.distinct_scores(tables.model_scores(spark, data_dir)))
 
 
 def thresholded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
