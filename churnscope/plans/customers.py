@@ -331,3 +331,25 @@ def z_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _customers(spark, data_dir)
     return df.select(q(ID), *[FE.labelled_bins(q(c), edges, labels).alias(name) for name, c, edges, labels in PR.LABELLED_BINS])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of some customer reports, for checking against another
+# engine over the same tables (views named as tables; NaN counts as missing).
+
+CHURN_BY_SEGMENT_SQL = """
+WITH c AS (SELECT *, CASE WHEN isnan(Tenure) THEN NULL ELSE Tenure END AS t FROM customer_profiles),
+m AS (SELECT quantile_cont(t, 0.5) AS med FROM c)
+SELECT PreferedOrderCat, count(*) AS customers, count(*) FILTER (WHERE Churn = 1) AS churners,
+  avg(CASE WHEN Churn = 1 THEN 1.0 ELSE 0.0 END) AS churn_rate, avg(coalesce(t, m.med)) AS mean_tenure
+FROM c, m GROUP BY PreferedOrderCat"""
+
+VALUE_TIER_SQL = """
+SELECT CustomerID, CASE WHEN OrderCount >= 20 AND CashbackAmount >= 200 THEN 3
+  WHEN OrderCount >= 10 AND CashbackAmount >= 100 THEN 2 ELSE 1 END::INTEGER AS value_tier
+FROM (SELECT CustomerID, CASE WHEN isnan(OrderCount) THEN NULL ELSE OrderCount END AS OrderCount, CashbackAmount
+      FROM customer_profiles)"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT Churn, count(*) AS rows FROM customer_profiles GROUP BY Churn)
+SELECT Churn, rows, (SELECT sum(rows) FROM c) / ((SELECT count(*) FROM c) * rows) AS weight FROM c"""

@@ -171,18 +171,23 @@ def _accuracy(scored: DataFrame) -> float:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save, reload in a new session, and score every row with both models."""
+    """Fit, save, reload in a new session, and score every row with both models.
+
+    Rows are scored once per distinct row (identical rows get identical
+    scores) and expanded back to their multiplicity.
+    """
+    from churnscope.functions.order import distinct_with_multiplicity, repeat_rows, seeded_key
+
     df = tables.customers(spark, data_dir)
     model, names = TR.fit_model(df, "logistic_regression", {"C": 1.0}, PR.LABEL, NUMERIC, TEXT, SEED)
     path = save_model(spark, model, names, "roundtrip")
     loaded, loaded_names = load_model(spark.newSession(), path)
-    scored = TR.positive_probability(model.transform(df)).select(
-        *[F.col(f"`{c}`") for c in df.columns], F.col("probability_1").alias("score_before")
-    )
-    rescored = TR.positive_probability(loaded.transform(scored)).select(
-        PR.ID, "score_before", F.col("probability_1").alias("score_after")
-    )
-    return rescored.withColumn("same_features", F.lit(loaded_names == names))
+    dist = reused(distinct_with_multiplicity(df).withColumn("_key", seeded_key(df.columns, 0)))
+    before = TR.score(model, dist, ["_key", PR.ID, "_mult"]).withColumnRenamed("probability", "score_before")
+    after = TR.score(loaded, dist, ["_key", PR.ID]).withColumnRenamed("probability", "score_after")
+    both = before.join(after, ["_key", PR.ID])
+    out = repeat_rows(both, "_mult").select(PR.ID, "score_before", "score_after")
+    return out.withColumn("same_features", F.lit(loaded_names == names))
 
 
 def sigmoid_calibration(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
