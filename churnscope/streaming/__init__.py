@@ -1,0 +1 @@
+"""The scoring service as a Structured Streaming job."""
