@@ -333,7 +333,7 @@ def labelled_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(q(ID), *[FE.labelled_bins(q(c), edges, labels).alias(name) for name, c, edges, labels in PR.LABELLED_BINS])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 # Independent statements of some customer reports, for checking against another
 # engine over the same tables (views named as tables; NaN counts as missing).
 

@@ -120,7 +120,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 # Independent statements of the evaluation reports, for checking the Spark
 # plans against another engine over the same tables (views named as tables).
 
