@@ -79,3 +79,36 @@ def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 
+
+
+def preprocess_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = PR.DEFAULT_SEED) -> DataFrame:
+    """Config workflow step one: require the label, split 80/20 stratified, fit cleaning on the
+    training rows (median fill, configured caps, one-hot levels, standard scaling), apply it to
+    both splits, and write the splits, the fitted pipeline and an audit of the fitted values.
+
+    Returns one audit row per split: rows and remaining nulls after cleaning.
+    """
+    from pyspark.ml import Pipeline
+
+    from churnscope.operators import clean as C
+
+    raw = tables.customers(spark, data_dir, raw=True)
+    P.require_valid(raw, [PR.ID, PR.LABEL])
+    out_dir = out_dir or new_output_dir(spark, "preprocess_job")
+    parts = tables.nan_to_null(SP.stratified_split(raw, PR.LABEL, seed, test=0.2, validation=None))
+    train = parts.where(F.col("split") == "train")
+    pipe = Pipeline(stages=[
+        C.Imputer(PR.INCOMPLETE, strategy="median"),
+        C.OutlierCapper(bounds=PR.CAP_BOUNDS),
+        C.OneHotEncoder(PR.TEXT_FEATURES, drop_first=True),
+        C.StandardScaler(PR.NUMERIC_FEATURES),
+    ])
+    model = pipe.fit(train)
+    model.write().overwrite().save(f"{out_dir}/fitted")
+    cleaned = model.transform(parts)
+    cleaned.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
+    back = spark.read.parquet(f"{out_dir}/splits")
+    nulls = sum(F.col(f"`{c}`").isNull().cast("int") for c in back.columns if c != "split")
+    audit = back.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum(nulls).cast("long").alias("nulls_after"))
+    audit.coalesce(1).write.mode("overwrite").json(f"{out_dir}/audit")
+    return audit
