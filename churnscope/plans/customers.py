@@ -353,3 +353,41 @@ FROM (SELECT CustomerID, CASE WHEN isnan(OrderCount) THEN NULL ELSE OrderCount E
 CLASS_WEIGHTS_SQL = """
 WITH c AS (SELECT Churn, count(*) AS rows FROM customer_profiles GROUP BY Churn)
 SELECT Churn, rows, (SELECT sum(rows) FROM c) / ((SELECT count(*) FROM c) * rows) AS weight FROM c"""
+
+LIFECYCLE_STAGE_SQL = """
+WITH c AS (SELECT CustomerID,
+  CASE WHEN isnan(Tenure) THEN NULL ELSE Tenure END AS t,
+  CASE WHEN isnan(OrderCount) THEN NULL ELSE OrderCount END AS o,
+  CASE WHEN isnan(DaySinceLastOrder) THEN NULL ELSE DaySinceLastOrder END AS r FROM customer_profiles)
+SELECT CustomerID, CASE
+  WHEN coalesce(t < 3, false) THEN 1
+  WHEN coalesce(t >= 3 AND t < 12 AND o < 10, false) THEN 2
+  WHEN coalesce(t >= 12 AND o >= 10 AND r < 30, false) THEN 3
+  WHEN coalesce(r >= 30 AND r < 60, false) THEN 4
+  WHEN coalesce(r >= 60, false) THEN 5 ELSE 6 END::INTEGER AS customer_lifecycle_stage
+FROM c"""
+
+MISSING_SUMMARY_SQL = """
+WITH u AS (UNPIVOT (SELECT
+  count(*) FILTER (WHERE CustomerID IS NULL) AS CustomerID, count(*) FILTER (WHERE Churn IS NULL) AS Churn,
+  count(*) FILTER (WHERE Tenure IS NULL OR isnan(Tenure)) AS Tenure,
+  count(*) FILTER (WHERE PreferredLoginDevice IS NULL) AS PreferredLoginDevice, count(*) FILTER (WHERE CityTier IS NULL) AS CityTier,
+  count(*) FILTER (WHERE WarehouseToHome IS NULL OR isnan(WarehouseToHome)) AS WarehouseToHome,
+  count(*) FILTER (WHERE PreferredPaymentMode IS NULL) AS PreferredPaymentMode, count(*) FILTER (WHERE Gender IS NULL) AS Gender,
+  count(*) FILTER (WHERE HourSpendOnApp IS NULL OR isnan(HourSpendOnApp)) AS HourSpendOnApp,
+  count(*) FILTER (WHERE NumberOfDeviceRegistered IS NULL) AS NumberOfDeviceRegistered,
+  count(*) FILTER (WHERE PreferedOrderCat IS NULL) AS PreferedOrderCat, count(*) FILTER (WHERE SatisfactionScore IS NULL) AS SatisfactionScore,
+  count(*) FILTER (WHERE MaritalStatus IS NULL) AS MaritalStatus, count(*) FILTER (WHERE NumberOfAddress IS NULL) AS NumberOfAddress,
+  count(*) FILTER (WHERE Complain IS NULL) AS Complain,
+  count(*) FILTER (WHERE OrderAmountHikeFromlastYear IS NULL OR isnan(OrderAmountHikeFromlastYear)) AS OrderAmountHikeFromlastYear,
+  count(*) FILTER (WHERE CouponUsed IS NULL OR isnan(CouponUsed)) AS CouponUsed,
+  count(*) FILTER (WHERE OrderCount IS NULL OR isnan(OrderCount)) AS OrderCount,
+  count(*) FILTER (WHERE DaySinceLastOrder IS NULL OR isnan(DaySinceLastOrder)) AS DaySinceLastOrder,
+  count(*) FILTER (WHERE CashbackAmount IS NULL OR isnan(CashbackAmount)) AS CashbackAmount
+  FROM customer_profiles) ON COLUMNS(*) INTO NAME column_name VALUE missing)
+SELECT column_name, missing, round(100.0 * missing / (SELECT count(*) FROM customer_profiles), 2) AS percent
+FROM u WHERE missing > 0"""
+
+FILTER_ROWS_SQL = """
+SELECT CustomerID, WarehouseToHome, Churn FROM customer_profiles
+WHERE WarehouseToHome <= 36 AND NOT isnan(WarehouseToHome)"""
