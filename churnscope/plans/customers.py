@@ -391,3 +391,24 @@ FROM u WHERE missing > 0"""
 FILTER_ROWS_SQL = """
 SELECT CustomerID, WarehouseToHome, Churn FROM customer_profiles
 WHERE WarehouseToHome <= 36 AND NOT isnan(WarehouseToHome)"""
+
+RISK_FLAGS_SQL = """
+WITH c AS (SELECT CustomerID, Complain, SatisfactionScore, NumberOfDeviceRegistered,
+  CASE WHEN isnan(CouponUsed) THEN NULL ELSE CouponUsed END AS cu,
+  CASE WHEN isnan(OrderCount) THEN NULL ELSE OrderCount END AS o,
+  CASE WHEN isnan(DaySinceLastOrder) THEN NULL ELSE DaySinceLastOrder END AS r FROM customer_profiles)
+SELECT CustomerID,
+  coalesce(cu / CASE WHEN o = 0 THEN 1 ELSE o END > 0.7, false)::INTEGER AS price_sensitivity_flag,
+  coalesce(NumberOfDeviceRegistered > 1, false)::INTEGER AS multi_device_user_flag,
+  coalesce(Complain > 0 AND SatisfactionScore < 3, false)::INTEGER AS complaint_unresolved_flag,
+  coalesce(r > 30, false)::INTEGER AS dormant_customer_flag,
+  coalesce(Complain > 0 AND SatisfactionScore < 3 AND r > 30, false)::INTEGER AS at_risk_flag
+FROM c"""
+
+COLUMN_POWERS_SQL = """
+SELECT CustomerID,
+  CASE WHEN isnan(Tenure) THEN NULL ELSE Tenure ^ 2 END AS Tenure_power_2,
+  CASE WHEN isnan(OrderCount) THEN NULL ELSE OrderCount ^ 2 END AS OrderCount_power_2,
+  (SatisfactionScore::DOUBLE) ^ 2 AS SatisfactionScore_power_2,
+  CASE WHEN isnan(DaySinceLastOrder) THEN NULL ELSE DaySinceLastOrder ^ 2 END AS DaySinceLastOrder_power_2
+FROM customer_profiles"""

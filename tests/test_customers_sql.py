@@ -7,6 +7,8 @@ CASES = [
     ("lifecycle_stage", CU.LIFECYCLE_STAGE_SQL),
     ("missing_summary", CU.MISSING_SUMMARY_SQL),
     ("filter_rows", CU.FILTER_ROWS_SQL),
+    ("risk_flags", CU.RISK_FLAGS_SQL),
+    ("column_powers", CU.COLUMN_POWERS_SQL),
 ]
 
 
