@@ -107,13 +107,15 @@ def language_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` for every row. Null, empty and letterless texts are ``und`` with score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    matrix = docs.sparkSession.sparkContext.broadcast(model.log_prob)
+    languages, prior = model.languages, model.prior
     names = [id_col, "lang_pred", "score"]
 
     def run(batches):
+        shared = LanguageModel(languages, matrix.value, prior)
         for batch in batches:
-            languages, scores = shared.value.predict(batch.column(1).to_pylist())
-            yield pa.record_batch([batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], names)
+            found, scores = shared.predict(batch.column(1).to_pylist())
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.string()), pa.array(scores)], names)
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
     return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, lang_pred string, score double")
