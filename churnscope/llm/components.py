@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+EDGES_PER_TASK = 500_000  # a step over fewer edges is a single task without a shuffle
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
@@ -33,9 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     now = edges.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a != b").distinct()
     now = now.checkpoint()
+    tasks = now.count() // EDGES_PER_TASK + 1
     seen = None
     while True:
-        now = _small_star(_large_star(now)).checkpoint()
+        now = _small_star(_large_star(now.coalesce(tasks))).checkpoint()
         mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -11,15 +11,15 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
    single tokens in their prefix. ``size_boundary`` picks the size at which
    enumerating starts to cost more than scanning, from measured list lengths.
 3. Lists of frequent tokens, where big groups of near copies meet, are not
-   expanded: members are compared with the list's first member, and only
-   members that end up in different components are compared with each other.
-4. Candidates are verified on the whole sets.
+   expanded: members are first compared with one other each. Where a list
+   still holds several components, blocks of its members are compared inside
+   tasks, and only the links that join components come out.
+4. Most candidates share too little of their prefixes to link; the others are
+   verified on the whole sets.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,9 @@ LONG_LIST = 64  # a token in at least so many sets counts as frequent
 FLAG_BITS = 1 << 26  # size of the table of frequent tokens: 8 MB whatever the input
 TOKENS_AT_ONCE = 1 << 22
 POSTINGS_PER_TASK = 1 << 20
+BLOCK = 1024  # sets with a common frequent token that are compared at once
+
+PACKED = ["signatures", "owners", "sizes", "often"]
 
 _PLACES = mix64(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -106,22 +109,23 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(run, "id long, n long, key1 long, key2 long, token long")
 
 
-def frequent_tokens(counts: DataFrame) -> tuple[np.ndarray, float]:
+def frequent_tokens(counts: DataFrame, postings: int) -> tuple[np.ndarray, float]:
     """A fixed-size bit table of frequent tokens, and how many other sets a scanned posting meets on average.
 
     The table only orders tokens, so two tokens that share a bit do no harm.
     When more tokens are frequent than the table can tell apart, the least
-    frequent of them are treated as rare.
+    frequent of them are treated as rare. ``postings`` is the sum of all set
+    sizes.
     """
     total = counts.groupBy("token").agg(F.sum("n").alias("n"))
     levels = total.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count("*").alias("tokens"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("met"))
-    room, least, postings, met = FLAG_BITS // 8, float("inf"), 0, 0
+    room, least, met = FLAG_BITS // 8, float("inf"), 0
     for r in sorted(levels.collect(), key=lambda r: -r["level"]):  # one row per power of two
         room -= r["tokens"]
         if 2 ** r["level"] >= LONG_LIST and room >= 0:
             least = 2 ** r["level"]
         else:
-            postings, met = postings + r["n"], met + r["met"]
+            met += r["met"] - r["n"]
     bit = F.pmod("token", F.lit(FLAG_BITS)) + 1
     flags = np.zeros(FLAG_BITS // 8, dtype=np.uint8)
     if least < float("inf"):
@@ -147,20 +151,20 @@ def size_boundary(met: float, percent: int = PERCENT) -> int:
 
 
 def postings(docs: DataFrame, flags, boundary: int, tasks: int, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """The signatures of every set, packed by range of signature: ``bucket``, ``signatures``, ``owners``, ``sizes``.
+    """The signatures of every set, packed by range of signature: ``bucket``, ``signatures``, ``owners``, ``sizes``, ``often``.
 
-    Signatures of frequent tokens only go to buckets from ``tasks`` on, which
+    ``often`` is how many tokens of the owner's prefix are frequent. Signatures of frequent tokens only go to buckets from ``tasks`` on, which
     hold no complete lists.
     """
 
-    def packed(sig, own, size, hot, turn):
+    def packed(sig, own, size, frequent, hot, turn):
         bucket = (mix64(sig) >> np.uint64(33)).astype(np.int64) % tasks
         bucket[hot] = tasks + turn % tasks
         order = np.argsort(bucket, kind="stable")
-        bucket, sig, own, size = bucket[order], sig[order], own[order], size[order]
+        bucket = bucket[order]
         cut = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]])
-        parts = [[x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)] for x in (sig, own, size)]
-        return pa.record_batch([pa.array(bucket[cut[:-1]], pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], ["bucket", "signatures", "owners", "sizes"])
+        parts = [[x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)] for x in (sig[order], own[order], size[order], frequent[order])]
+        return pa.record_batch([pa.array(bucket[cut[:-1]], pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], ["bucket", *PACKED])
 
     def run(batches):
         from pyspark import TaskContext
@@ -179,11 +183,12 @@ def postings(docs: DataFrame, flags, boundary: int, tasks: int, id_col: str, tex
                 rare = s[~often]
                 first = np.concatenate([rare, s[often]])[: n - need + 2]
                 hot = np.arange(len(first)) >= len(rare)
+                frequent = int(hot[: n - need + 1].sum())
                 if n <= boundary:
                     i, j = np.triu_indices(len(first), 1)
-                    found.append((mix64(first[i]) + first[j], hot[i] & hot[j], key[0], n))
+                    found.append((mix64(first[i]) + first[j], hot[i] & hot[j], key[0], n, frequent))
                 if 100 * n >= percent * (boundary + 1):
-                    found.append((first[: n - need + 1], hot[: n - need + 1], key[0], n))
+                    found.append((first[: n - need + 1], hot[: n - need + 1], key[0], n, frequent))
                 held += len(first)
             if held > TOKENS_AT_ONCE // 2:
                 yield flush(found, turn)
@@ -193,54 +198,76 @@ def postings(docs: DataFrame, flags, boundary: int, tasks: int, id_col: str, tex
 
     def flush(found, turn):
         lengths = [len(f[0]) for f in found]
-        own, size = (np.repeat(np.array([f[i] for f in found], dtype=kind), lengths) for i, kind in ((2, np.int64), (3, np.int32)))
-        return packed(np.concatenate([f[0] for f in found]), own, size, np.concatenate([f[1] for f in found]), turn)
+        own, size, frequent = (np.repeat(np.array([f[i] for f in found], dtype=kind), lengths) for i, kind in ((2, np.int64), (3, np.int32), (4, np.int32)))
+        return packed(np.concatenate([f[0] for f in found]), own, size, frequent, np.concatenate([f[1] for f in found]), turn)
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(run, "bucket long, signatures binary, owners binary, sizes binary")
+    return rows.mapInArrow(run, "bucket long, " + ", ".join(f"{c} binary" for c in PACKED))
+
+
+def least_shared(n: np.ndarray, m: np.ndarray, frequent: np.ndarray, boundary: int, percent: int) -> np.ndarray:
+    """How many rare prefix tokens two sets of ``n`` and ``m`` tokens must share to link.
+
+    Of their common tokens, at most ``frequent`` ones and those behind a
+    prefix can be missing. Two small sets meet on pairs of tokens, where one
+    is enough.
+    """
+    larger = np.maximum(n, m)
+    needed = (percent * (n + m) + percent + 99) // (100 + percent) - percent * larger // 100 - frequent
+    return np.where(larger <= boundary, 1, np.maximum(needed, 1))
+
+
+def counted(pairs: np.ndarray) -> np.ndarray:
+    """Equal pairs (columns a, b, shared, needed) as one, with the sum of what they share."""
+    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(pairs[:2]) != 0).any(axis=0)])[: pairs.shape[1]])
+    out = pairs[:, new]
+    if len(new):
+        out[2] = np.add.reduceat(pairs[2], new)
+    return out
 
 
-def list_pairs(sig: np.ndarray, own: np.ndarray, size: np.ndarray, percent: int):
-    """Batches of the pairs of owners that share a signature and whose sizes allow a link."""
+def list_pairs(sig, own, size, often, boundary: int, percent: int) -> np.ndarray:
+    """The pairs of owners that share signatures and whose sizes allow a link: a, b, shared, needed."""
     order = np.argsort(sig, kind="stable")
     same = np.diff(sig[order]) == 0
     order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
     order = order[np.lexsort((own[order], sig[order]))]
-    sig, own, size = sig[order], own[order], size[order]
-    new = np.concatenate([[True], (np.diff(sig) != 0) | (np.diff(own) != 0)])[: len(sig)]
-    sig, own, size = sig[new], own[new], size[new]
+    new = np.concatenate([[True], (np.diff(sig[order]) != 0) | (np.diff(own[order]) != 0)])[: len(order)]
+    order = order[new]  # equal sets met once per stretch of the input
+    sig, own, size, often = sig[order], own[order], size[order].astype(np.int64), often[order].astype(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], np.diff(sig) != 0])[: len(sig)])
     lengths = np.diff(np.concatenate([starts, [len(sig)]]))
-    step, found, held = 1, [], 0
+    step, held, found = 1, 0, [np.zeros((4, 0), dtype=np.int64)]
     while len(starts := starts[lengths > step]):  # each entry with the one `step` places on
         lengths = lengths[lengths > step]
-        left = np.repeat(starts - np.cumsum(lengths - step) + lengths - step, lengths - step) + np.arange((lengths - step).sum())
+        count = lengths - step
+        left = np.repeat(starts - np.cumsum(count) + count, count) + np.arange(count.sum())
         right = left + step
-        fits = 100 * np.minimum(size[left], size[right]).astype(np.int64) >= percent * np.maximum(size[left], size[right]).astype(np.int64)
-        found.append(np.stack([own[left[fits]], own[right[fits]]]))
-        held += int(fits.sum())
+        fits = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
+        left, right = left[fits], right[fits]
+        needed = least_shared(size[left], size[right], np.minimum(often[left], often[right]), boundary, percent)
+        found.append(np.stack([own[left], own[right], np.ones(len(left), dtype=np.int64), needed]))
+        held += len(left)
         if held > POSTINGS_PER_TASK:
-            yield np.unique(np.concatenate(found, axis=1), axis=1)
-            found, held = [], 0
+            found, held = [counted(np.concatenate(found, axis=1))], 0
         step += 1
-    if found:
-        yield np.unique(np.concatenate(found, axis=1), axis=1)
+    return counted(np.concatenate(found, axis=1))
 
 
-def scan_lists(packed: DataFrame, tasks: int, percent: int) -> DataFrame:
-    """Candidate pairs (``a``, ``b``) of rare signatures, and the entries (``token``, ``a``, ``n``) of frequent ones."""
+def scan_lists(packed: DataFrame, tasks: int, boundary: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``, ``shared``, ``needed``) of rare signatures, and the entries (``token``, ``a``, ``n``, ``often``) of frequent ones."""
+    names = ["a", "b", "shared", "needed", "token", "n", "often"]
 
     def run(key, table):
-        sig, own, size = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in (("signatures", np.uint64), ("owners", np.int64), ("sizes", np.int32)))
-        names = ["a", "b", "token", "n"]
+        kinds = (np.uint64, np.int64, np.int32, np.int32)
+        sig, own, size, often = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in zip(PACKED, kinds, strict=True))
         if key[0].as_py() >= tasks:
-            return pa.table([pa.array(own), pa.nulls(len(own), pa.int64()), pa.array(sig.view(np.int64)), pa.array(size.astype(np.int64))], names)
-        found = [np.zeros((2, 0), dtype=np.int64), *list_pairs(sig, own, size, percent)]
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        nothing = pa.nulls(pairs.shape[1], pa.int64())
-        return pa.table([pa.array(pairs[0]), pa.array(pairs[1]), nothing, nothing], names)
+            return pa.table([pa.array(own), *[pa.nulls(len(own), pa.int64())] * 3, pa.array(sig.view(np.int64)), pa.array(size.astype(np.int64)), pa.array(often.astype(np.int64))], names)
+        pairs = list_pairs(sig, own, size, often, boundary, percent)
+        return pa.table([*map(pa.array, pairs), *[pa.nulls(pairs.shape[1], pa.int64())] * 3], names)
 
-    return packed.groupBy("bucket").applyInArrow(run, "a long, b long, token long, n long")
+    return packed.groupBy("bucket").applyInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
 def token_arrays(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -276,25 +303,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = shingle_sets(docs, id_col, text_col, width).checkpoint()
     sets = rows.where("token is null").drop("token")
     classes = sets.where("n > 0").groupBy("key1", "key2").agg(F.min("id").alias("id"), F.first("n").alias("n")).checkpoint()
-    flags, met = frequent_tokens(rows.where("token is not null").select("token", "n"))
-    boundary = size_boundary(met, percent)
     total = classes.agg(F.sum("n")).first()[0] or 0
+    flags, met = frequent_tokens(rows.where("token is not null").select("token", "n"), total)
+    boundary = size_boundary(met, percent)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // POSTINGS_PER_TASK + 1)
     table = spark.sparkContext.broadcast(flags)
-    found = scan_lists(postings(docs, table, boundary, tasks, id_col, text_col, width, percent), tasks, percent).checkpoint()
+    found = scan_lists(postings(docs, table, boundary, tasks, id_col, text_col, width, percent), tasks, boundary, percent).checkpoint()
 
-    near = found.where("token is null").select("a", "b").distinct()
-    entries = found.where("token is not null").select("token", "a", "n").distinct()
-    heads = entries.groupBy("token").agg(F.min("a").alias("b"))
-    stars = entries.join(heads, "token").where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b")).distinct()
-    pairs = near.union(stars).distinct().checkpoint()
+    near = found.where("token is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("needed").alias("needed")).where("shared >= needed").select("a", "b")
+    entries = found.where("token is not null").select("token", "a", "n", "often").distinct()
     named = classes.select(F.col("key1").alias("node"), "id")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(entries.select("a")).distinct()
-    tokens = token_arrays(docs, named.join(nodes, "node", "left_semi"), id_col, text_col, width).checkpoint()
-    links = verified(pairs, tokens, percent).checkpoint()
 
-    open_pairs = unsettled(entries, connected_components(links), percent)
-    links = links.union(verified(open_pairs, tokens, percent))
+    def tokens_of(nodes):
+        return token_arrays(docs, named.join(nodes.distinct(), "node", "left_semi"), id_col, text_col, width)
+
+    pairs = near.union(list_heads(entries)).distinct().checkpoint()
+    links = verified(pairs, tokens_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), percent).checkpoint()
+    blocks = unsettled_blocks(entries, connected_components(links)).checkpoint()
+    links = links.union(links_between_components(blocks, tokens_of(blocks.select("node")), percent))
     joined = connected_components(links)
     groups = classes.join(joined.withColumnRenamed("node", "key1"), "key1", "left").withColumn("group", F.coalesce("component", "key1"))
     least = groups.groupBy("group").agg(F.min("id").alias("component_id"))
@@ -303,25 +329,59 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def unsettled(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet on a frequent token, lie in different components and may still link.
+def list_heads(entries: DataFrame) -> DataFrame:
+    """Each set in a list of a frequent token with one other: the one that heads most of its lists."""
+    heads = entries.groupBy("token").agg(F.min("a").alias("head"))
+    shared = entries.join(heads, "token").where("a != head").groupBy("a", "head").count()
+    return shared.groupBy("a").agg(F.max_by("head", F.struct("count", "head")).alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def unsettled_blocks(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of blocks to compare: ``head``, ``block``, ``other``, and their members ``node`` with ``component``.
 
-    A pair is made on the first token that it shares only.
+    Sets that share a frequent token are in one group, named by the head of
+    its list. A group with several components is cut into blocks of about
+    ``BLOCK`` members; a component larger than that has blocks of its own, and
+    those aren't paired with each other.
     """
     placed = entries.join(components.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
-    placed = placed.join(mixed, "token", "left_semi")
-    lists = placed.groupBy("a").agg(F.array_sort(F.collect_set("token")).alias("shared"))
-    placed = placed.join(lists, "a").select("token", "a", "n", "component", "shared")
-    other = placed.toDF("token", "b", "m", "other", "theirs")
-    conditions = [
-        placed["token"] == other["token"],
-        placed["a"] < other["b"],
-        placed["component"] != other["other"],
-        100 * F.least("n", "m") >= percent * F.greatest("n", "m"),
-        F.array_min(F.array_intersect("shared", "theirs")) == placed["token"],
-    ]
-    return placed.join(other, reduce(lambda x, y: x & y, conditions)).select("a", "b")
+    heads = placed.groupBy("token").agg(F.min("a").alias("head"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = placed.join(heads, "token").select("head", F.col("a").alias("node"), "component").distinct().checkpoint()
+    sizes = members.groupBy("head", "component").count().withColumn("whole", F.when(F.col("count") >= BLOCK, F.col("component")))
+    rest = sizes.groupBy("head").agg(F.coalesce(F.sum(F.when(F.col("whole").isNull(), F.col("count"))), F.lit(0)).alias("rest"))
+    part = lambda column, count: F.pmod(F.xxhash64(column), F.greatest(F.ceil(F.col(count) / BLOCK), F.lit(1)))
+    block = F.concat_ws("/", F.coalesce("whole", F.lit(0)), F.when(F.col("whole").isNull(), part("component", "rest")).otherwise(part("node", "count")))
+    members = members.join(sizes.join(rest, "head"), ["head", "component"]).select("head", "node", "component", block.alias("block"), "whole").checkpoint()
+    blocks = members.select("head", "block", "whole").distinct()
+    pairs = blocks.join(blocks.toDF("head", "other", "whole_other"), "head").where("block <= other and coalesce(whole != whole_other, true)").select("head", "block", "other")
+    left = pairs.join(members, ["head", "block"])
+    right = pairs.where("block != other").join(members.withColumnRenamed("block", "other"), ["head", "other"])
+    return left.select("head", "block", "other", "node", "component").unionByName(right.select("head", "block", "other", "node", "component"))
+
+
+def links_between_components(blocks: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join different components, found by scanning the inverted lists of two blocks."""
+
+    def run(table):
+        nodes, components = table.column("node").to_pylist(), table.column("component").to_numpy().copy()
+        sets = [np.array(t, dtype=np.int64) for t in table.column("tokens").to_pylist()]
+        size = np.array([len(x) for x in sets])
+        _, token = np.unique(np.concatenate(sets), return_inverse=True)
+        owner = np.repeat(np.arange(len(nodes)), size)[np.argsort(token, kind="stable")]
+        length = np.bincount(token)
+        first, begin, links = np.cumsum(length) - length, np.cumsum(size) - size, []
+        for i in range(len(nodes)):
+            mine = token[begin[i] : begin[i] + size[i]]
+            n = length[mine]
+            met = owner[np.repeat(first[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            both = np.bincount(met, minlength=len(nodes))
+            for j in np.flatnonzero((100 * both >= percent * (size + size[i] - both)) & (components != components[i])):
+                if components[j] != components[i]:
+                    components[components == components[j]] = components[i]
+                    links.append((nodes[i], nodes[j]))
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return blocks.join(tokens, "node").groupBy("head", "block", "other").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
