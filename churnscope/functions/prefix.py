@@ -5,29 +5,32 @@ quantiles, seeded positions) are usually written as a window over the whole
 group, which puts each group in one task. Here the ordering is cut into
 ranges at approximate quantile edges computed per group; a window runs
 inside each (group, range) and a small table of range totals supplies the
-offsets. The result is exact: the edges only decide where ranges start.
+offsets. The result is exact: the edges only decide where ranges start. There
+are as many ranges as the number of rows asks for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import q
+from churnscope.session import scratch_root
 
-DEFAULT_RANGES = 64
+ROWS_PER_RANGE = 500_000
 
 
 def reused(df: DataFrame) -> DataFrame:
-    """Persist an intermediate that one plan reads several times.
+    """Compute an intermediate that several steps read, once.
 
-    Memory and disk, so large inputs spill; a lost executor's blocks are
-    recomputed from lineage.
+    It is checkpointed to the shared folder, so it survives lost executors.
+    Spark removes it with the last plan that reads it, and another run
+    computes its own from the data as they are then.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def ordered_prefix(
@@ -36,7 +39,7 @@ def ordered_prefix(
     order: Sequence[str],
     sums: Sequence[str],
     descending: bool = False,
-    ranges: int = DEFAULT_RANGES,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``{s}_before`` and ``{s}_through`` for every column ``s`` in ``sums``.
 
@@ -48,12 +51,21 @@ def ordered_prefix(
     keys = list(keys)
     order = list(order)
     primary = order[0]
-    # The input is read three times (edges, ranges, totals); keep it once.
+    # The input is read several times (size, edges, ranges, totals).
     df = reused(df)
+    ranges = df.count() // rows_per_range + 1
+    order_exprs = [q(c).desc() if descending else q(c).asc() for c in order]
+    if ranges == 1:  # no edges to find and no offsets to add
+        whole = Window.partitionBy(*[q(k) for k in keys]).orderBy(*order_exprs).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        df = df.withColumns({f"{s}_through": F.sum(q(s)).over(whole) for s in sums})
+        return df.withColumns({f"{s}_before": F.col(f"{s}_through") - q(s) for s in sums})
     probs = [i / ranges for i in range(1, ranges)]
     edges = df.groupBy(*[q(k) for k in keys]).agg(
         F.array_distinct(F.percentile_approx(q(primary).cast("double"), probs, 10000)).alias("_edges")
     )
+    edges = reused(edges)  # approximate, so both readers must see the same ones
     cmp = ">" if descending else "<"
     primary_sql = "`" + primary.replace("`", "``") + "`"
     if not keys:
@@ -69,7 +81,6 @@ def ordered_prefix(
         "_range", F.expr(f"size(filter(_edges, e -> e {cmp} CAST({primary_sql} AS DOUBLE)))")
     ).drop("_edges")
 
-    order_exprs = [q(c).desc() if descending else q(c).asc() for c in order]
     inner = Window.partitionBy(*[q(k) for k in keys], F.col("_range")).orderBy(*order_exprs).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import clean_double, q
-from churnscope.functions.prefix import ordered_prefix
+from churnscope.functions.prefix import ROWS_PER_RANGE, ordered_prefix, reused
 
 STAT_NAMES = ("n", "mean", "std_samp", "std_pop", "var_pop", "min", "max", "sum")
 
@@ -65,35 +65,17 @@ def value_counts(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long_df.groupBy(*[q(k) for k in keys], "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-MAX_DISTINCT_IN_TASK = 2_000_000
-
-
 def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Mapping[str, float],
-                    max_distinct: int = MAX_DISTINCT_IN_TASK) -> DataFrame:
+                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Exact quantiles by linear interpolation at (n - 1) * p, per group.
 
     ``long_df`` has the group columns and a double ``value`` with no nulls.
-    Returns one row per group with one column per entry of ``probs``.
-
-    Values are first collapsed to (group, value, count). When every group has
-    at most ``max_distinct`` distinct values (measured), Spark's exact
-    ``percentile`` with the count as frequency finishes in one aggregate;
-    a group's distinct values then fit one task. Beyond that bound the
-    range-partitioned prefix path is used, which never holds a group whole.
+    Returns one row per group with one column per entry of ``probs``. Values
+    are first collapsed to (group, value, count).
     """
     keys = list(keys)
-    counts = value_counts(long_df, keys)
-    widest = counts.groupBy(*[q(k) for k in keys]).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= max_distinct:
-        names = list(probs)
-        pct = F.percentile(F.col("value"), F.array(*[F.lit(float(probs[n])) for n in names]), F.col("cnt"))
-        grouped = counts.groupBy(*[q(k) for k in keys]) if keys else counts.groupBy()
-        return grouped.agg(pct.alias("_q")).select(*[q(k) for k in keys], *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return _prefix_quantiles(counts, keys, probs)
-
-
-def _prefix_quantiles(counts: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
-    pre = ordered_prefix(counts, keys, ["value"], ["cnt"])
+    counts = reused(value_counts(long_df, keys))
+    pre = ordered_prefix(counts, keys, ["value"], ["cnt"], rows_per_range=rows_per_range)
     sizes = counts.groupBy(*[q(k) for k in keys]).agg(F.sum("cnt").alias("_n"))
     prob_items = F.array(*[F.struct(F.lit(name).alias("pname"), F.lit(float(p)).alias("p")) for name, p in probs.items()])
     if keys:

@@ -97,49 +97,6 @@ def attach_group_stats(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     return out
 
 
-class GroupStatModel(StateModel):
-    def apply(self, df, spec, state):
-        out = df
-        for key, rows in state.items():
-            names = spec["names_by_key"][key]
-            if not rows:
-                out = out.withColumns({n: F.lit(None).cast("double") for n in names})
-                continue
-            for n in names:
-                m = F.create_map(*[x for r in rows if r[0] is not None for x in (F.lit(r[0]), F.lit(r[1][n]))])
-                out = out.withColumn(n, m[q(key).cast("string")].cast("double"))
-        return out
-
-
-class GroupStats(SpecEstimator):
-    """Per-key statistics learned on the training rows and looked up by key.
-
-    The state holds one entry per distinct key value, so it suits low-
-    cardinality keys (segments, tiers, flags). High-cardinality keys should
-    use ``group_stat_tables`` + ``attach_group_stats`` instead.
-    """
-
-    model_class = GroupStatModel
-
-    def __init__(self, specs: Sequence[GroupStat] = (), max_keys: int = 10_000):
-        by_key: dict[str, list[str]] = {}
-        for s in specs:
-            by_key.setdefault(s.group_by, []).append(s.name)
-        super().__init__(specs=[s.__dict__ for s in specs], names_by_key=by_key, max_keys=max_keys)
-
-    def learn(self, df):
-        spec = self.get_spec()
-        specs = [GroupStat(**s) for s in spec["specs"]]
-        state = {}
-        for key, t in group_stat_tables(df, specs).items():
-            rows = t.limit(spec["max_keys"] + 1).collect()
-            if len(rows) > spec["max_keys"]:
-                raise ValueError(f"group key {key} has more than {spec['max_keys']} values; join its table instead")
-            names = spec["names_by_key"][key]
-            state[key] = [[None if r[0] is None else str(r[0]), {n: r[n] for n in names}] for r in rows]
-        return state
-
-
 # ---------------------------------------------------------------- interactions and rules
 
 

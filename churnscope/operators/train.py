@@ -17,7 +17,6 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -30,11 +29,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import q
+from churnscope.functions.prefix import reused
 from churnscope.operators import evaluate as ev
 from churnscope.operators.clean import Imputer, OneHotEncoder, PolynomialExpander, RobustScaler, TextImputer
 
 FEATURES_COL = "features"
 WEIGHT_COL = "class_weight"
+ROWS_PER_PARTITION = 200_000
 
 FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees")
 
@@ -139,13 +141,24 @@ def positive_probability(scored: DataFrame, out: str = "probability_1") -> DataF
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
 
 
+def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in partitions and an order that only their content decides.
+
+    Seeded sampling in the tree trainers goes by partition and position, so
+    without this the same seed could give different models.
+    """
+    cols = [q(c) for c in rows.columns]
+    return rows.repartition(n_rows // ROWS_PER_PARTITION + 1, F.xxhash64(*cols)).sortWithinPartitions(*cols)
+
+
 def fit_model(train: DataFrame, family: str, params: dict, label: str, numeric, text, seed: int = 42,
               prep_kwargs: dict | None = None) -> tuple[PipelineModel, list[str]]:
     """Fit preprocessing and a class-balanced classifier on ``train``; return the model and its feature names."""
     prep = fit_preprocessing(train, numeric, text, **(prep_kwargs or {}))
     weighted = balanced_weights(train, label)
-    feats = prep.model.transform(weighted)
-    clf = make_classifier(family, params, label, seed, n_rows=float(weighted.count()))
+    n_rows = weighted.count()
+    feats = prep.model.transform(in_fixed_order(weighted, n_rows))
+    clf = make_classifier(family, params, label, seed, n_rows=float(n_rows))
     model = clf.fit(feats)
     return PipelineModel(stages=list(prep.model.stages) + [model]), prep.feature_names
 
@@ -174,7 +187,7 @@ def cv_scores(folded: DataFrame, family: str, candidates: Sequence[dict], label:
 
     Returns rows (cand, fold, part, label, score) with part 'test' or 'train'.
     """
-    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    folded = reused(folded)
     folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
     parts = []
     for ci, params in enumerate(candidates):

@@ -36,8 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a
-    local session, as in tests) a fresh temporary folder is created and set.
+    Uses the cluster's ``spark.checkpoint.dir``. A local session, as in tests,
+    may leave it unset and gets a fresh temporary folder; on a cluster that
+    fails, as executors don't share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="churnscope-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
@@ -56,6 +59,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}/{uuid.uuid4().hex}"
 
 
+def path_bytes(spark: SparkSession, path: str) -> int | None:
+    """Bytes under a path of any file system that Spark reads; None if there is no such path."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getContentSummary(target).getLength() if files.exists(target) else None
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local filesystem checks."""
     if path.startswith("file:"):

@@ -7,15 +7,12 @@ fails the job instead of being guessed.
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.columns import q
-from churnscope.session import local_path
+from churnscope.session import path_bytes
 
 NULL_TOKENS = ["", "NA", "N/A", "None", "null"]  # read as missing
 
@@ -32,25 +29,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def _require_files(path: str) -> None:
-    if "://" in path and not path.startswith("file:"):
-        return
-    p = local_path(path)
-    if not os.path.exists(p):
+def _require_files(spark: SparkSession, path: str) -> None:
+    size = path_bytes(spark, path)
+    if size is None:
         raise FileNotFoundError(f"no such CSV path: {path}")
-    files = [p] if os.path.isfile(p) else [f for f in glob.glob(os.path.join(p, "*")) if not os.path.basename(f).startswith(("_", "."))]
-    if not files or all(os.path.getsize(f) == 0 for f in files):
+    if size == 0:
         raise ValueError(f"CSV path is empty: {path}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with the given schema; missing, empty or malformed input fails."""
-    _require_files(path)
+    """Read headed CSV with the given schema; missing, empty or malformed input and other headers fail."""
+    _require_files(spark, path)
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)

@@ -22,11 +22,11 @@ def test_median_and_mode(spark):
     assert C.fill_values(df, ["x"], "mode")["x"] == 1.0
 
 
-@pytest.mark.parametrize("max_distinct", [2_000_000, 0])
-def test_quantiles_both_paths(spark, max_distinct):
+@pytest.mark.parametrize("rows_per_range", [500_000, 2])
+def test_quantiles_in_one_and_in_many_ranges(spark, rows_per_range):
     df = one_col(spark, [1.0, 2.0, 3.0, 4.0, 100.0])
     r = exact_quantiles(long_values(df, ["x"]), ["column_name"], {"q1": 0.25, "q3": 0.75, "p1": 0.01, "p99": 0.99},
-                        max_distinct=max_distinct).first()
+                        rows_per_range=rows_per_range).first()
     assert (r["q1"], r["q3"]) == (2.0, 4.0)
     assert r["p1"] == pytest.approx(1.04)
     assert r["p99"] == pytest.approx(96.16)
