@@ -173,7 +173,7 @@ def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_id(df, PR.INCOMPLETE)
 
 
-def typed_preprocessing(spark: SparkSession, data_dir: str, degree: int = 1) -> DataFrame:
+def typed_preprocessing(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
     """Numeric mean fill, robust scaling and degree expansion; text mode fill and full one-hot."""
     from churnscope.operators.train import typed_preprocessor
 
