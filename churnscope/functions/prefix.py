@@ -40,19 +40,20 @@ def ordered_prefix(
     sums: Sequence[str],
     descending: bool = False,
     rows_per_range: int = ROWS_PER_RANGE,
+    computed: bool = False,
 ) -> DataFrame:
     """Add ``{s}_before`` and ``{s}_through`` for every column ``s`` in ``sums``.
 
     ``df`` must hold one row per distinct ``keys`` + ``order`` value, with no
     null in ``order[0]``, which must be numeric. ``{s}_before`` sums ``s`` over
     rows strictly earlier in the order within the same keys; ``{s}_through``
-    adds the row itself.
+    adds the row itself. ``computed`` tells that ``df`` comes from ``reused``.
     """
     keys = list(keys)
     order = list(order)
     primary = order[0]
     # The input is read several times (size, edges, ranges, totals).
-    df = reused(df)
+    df = df if computed else reused(df)
     ranges = df.count() // rows_per_range + 1
     order_exprs = [q(c).desc() if descending else q(c).asc() for c in order]
     if ranges == 1:  # no edges to find and no offsets to add

@@ -75,7 +75,7 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Mapping[str,
     """
     keys = list(keys)
     counts = reused(value_counts(long_df, keys))
-    pre = ordered_prefix(counts, keys, ["value"], ["cnt"], rows_per_range=rows_per_range)
+    pre = ordered_prefix(counts, keys, ["value"], ["cnt"], rows_per_range=rows_per_range, computed=True)
     sizes = counts.groupBy(*[q(k) for k in keys]).agg(F.sum("cnt").alias("_n"))
     prob_items = F.array(*[F.struct(F.lit(name).alias("pname"), F.lit(float(p)).alias("p")) for name, p in probs.items()])
     if keys:
