@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.prefix import ordered_prefix
+from churnscope.functions.prefix import ordered_prefix, reused
 
 GROUP = ("run_id", "split")
 LOG_LOSS_EPS = 2.220446049250313e-16  # machine epsilon of float64
@@ -145,7 +145,8 @@ def score_steps(scored: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
         F.count(F.when(F.col("label") == 0, F.lit(1))).alias("neg"),
         F.lit(1).alias("one"),
     )
-    pre = ordered_prefix(per, keys, ["score"], ["pos", "neg", "one"], descending=True)
+    per = reused(per)
+    pre = ordered_prefix(per, keys, ["score"], ["pos", "neg", "one"], descending=True, computed=True)
     totals = per.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     out = pre.join(totals, keys, "inner")
     return out.select(
@@ -308,11 +309,13 @@ def threshold_cost_sweep(scored: DataFrame, keys: Sequence[str] = GROUP,
 # ---------------------------------------------------------------- reports
 
 
-def evaluation_table(pred: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
-    """Long table (keys, metric, value) of all threshold, ranking and probability metrics."""
+def evaluation_table(pred: DataFrame, steps: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
+    """Long table (keys, metric, value) of all threshold, ranking and probability metrics.
+
+    ``steps`` are the ``score_steps`` of the same rows.
+    """
     keys = list(keys)
     cm = with_binary_metrics(confusion_counts(pred, keys)).withColumn("mcc", mcc_expr()).withColumn("kappa", kappa_expr())
-    steps = score_steps(pred, keys)
     wide = (
         cm.join(roc_auc(steps, keys), keys, "left")
         .join(average_precision(steps, keys), keys, "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.columns import clean_double, clipped_sqrt, flag, log1p_safe, null_safe_product, q, safe_ratio
 from churnscope.functions.prefix import ordered_prefix
-from churnscope.functions.stats import column_stats, long_values, value_counts
+from churnscope.functions.stats import column_stats, exact_quantiles, long_values, value_counts
 from churnscope.operators.stages import SpecEstimator, StateModel
 
 # ---------------------------------------------------------------- arithmetic
@@ -64,7 +64,7 @@ class GroupStat:
     name: str
     group_by: str
     column: str
-    function: str = "mean"  # mean, sum, count, std, min, max
+    function: str = "mean"  # mean, sum, count, std, min, max, median
 
 
 _AGG = {
@@ -84,8 +84,13 @@ def group_stat_tables(df: DataFrame, specs: Sequence[GroupStat]) -> dict[str, Da
         by_key.setdefault(s.group_by, []).append(s)
     out = {}
     for key, ss in by_key.items():
-        aggs = [_AGG[s.function](clean_double(q(s.column))).cast("double").alias(s.name) for s in ss]
-        out[key] = df.where(q(key).isNotNull()).groupBy(q(key)).agg(*aggs)
+        rows = df.where(q(key).isNotNull())
+        aggs = [_AGG[s.function](clean_double(q(s.column))).cast("double").alias(s.name) for s in ss if s.function != "median"]
+        out[key] = rows.groupBy(q(key)).agg(*aggs) if aggs else rows.select(q(key)).distinct()
+        for s in ss:
+            if s.function == "median":  # a group may be too large for one task's value list
+                values = rows.select(q(key), clean_double(q(s.column)).alias("value")).where("value IS NOT NULL")
+                out[key] = out[key].join(exact_quantiles(values, [key], {s.name: 0.5}), key, "left")
     return out
 
 
@@ -97,6 +102,16 @@ def attach_group_stats(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     return out
 
 
+def declared_features(df: DataFrame, declared: Sequence[Arithmetic | GroupStat]) -> DataFrame:
+    """Add features in the order of their declarations, so that later ones can use earlier ones."""
+    for d in declared:
+        if isinstance(d, GroupStat):
+            df = attach_group_stats(df, group_stat_tables(df, [d]))
+        else:
+            df = arithmetic_features(df, [d])
+    return df
+
+
 # ---------------------------------------------------------------- interactions and rules
 
 

@@ -67,10 +67,12 @@ def margin(run: LinearRun) -> Column:
     return out
 
 
+def probability(run: LinearRun) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(run)))
+
+
 def score(df: DataFrame, run: LinearRun, keep: list[str]) -> DataFrame:
-    m = margin(run)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-    out = df.select(*[q(c) for c in keep], p.alias("probability"))
+    out = df.select(*[q(c) for c in keep], probability(run).alias("probability"))
     return out.withColumn("run_id", F.lit(run.run_id).cast("long")).withColumn(
         "prediction", (F.col("probability") >= F.lit(run.threshold)).cast("int")
     )
@@ -95,6 +97,26 @@ def contributions(df: DataFrame, run: LinearRun, id_col: str) -> DataFrame:
     return joined.select(q(id_col), F.explode(items).alias("c")).select(q(id_col), "c.*")
 
 
+def feature_contributions(df: DataFrame, run: LinearRun) -> dict[str, Column]:
+    """Per feature, what all of its terms add to a row's margin against the mean over ``df``."""
+    if not run.terms:
+        return {}
+    means = df.agg(*[F.avg(term_value(t)) for t in run.terms]).first()
+    out: dict[str, Column] = {}
+    for t, mean in zip(run.terms, means, strict=True):
+        part = F.lit(t.weight) * (term_value(t) - F.lit(mean).cast("double"))
+        out[t.feature] = out[t.feature] + part if t.feature in out else part
+    return out
+
+
+def main_reason(raised: dict[str, Column]) -> Column:
+    """The feature of the largest contribution, the alphabetically first on ties; null without features."""
+    if not raised:
+        return F.lit(None).cast("string")
+    first = F.array_min(F.array(*[F.struct((-c).alias("minus"), F.lit(name).alias("feature")) for name, c in raised.items()]))
+    return first.getField("feature")
+
+
 def mean_abs_contributions(df: DataFrame, run: LinearRun) -> DataFrame:
     """Mean |contribution| per term, from two aggregates (means, then mean absolute deviations)."""
     zs = [term_value(t) for t in run.terms]

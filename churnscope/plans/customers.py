@@ -15,7 +15,9 @@ from churnscope.operators import clean as C
 from churnscope.operators import features as FE
 from churnscope.operators import profile as P
 from churnscope.plans import presets as PR
+from churnscope.session import new_output_dir
 from churnscope.sources import tables
+from churnscope.sources.files import written
 
 ID = PR.ID
 
@@ -24,6 +26,13 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.customers(spark, data_dir)
 
 
+def _fitted(estimator, df: DataFrame, name: str, model_dir: str | None):
+    """Fit a stage and save it, so that later batches get the same values."""
+    model = estimator.fit(df)
+    model.write().overwrite().save(model_dir or new_output_dir(df.sparkSession, f"fitted/{name}"))
+    return model
+
+
 def _with_id(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(q(ID), *[q(c) for c in cols])
 
@@ -47,7 +56,9 @@ def churn_by_segment(spark: SparkSession, data_dir: str, segment: str = "Prefere
 
 
 def validate_table(spark: SparkSession, data_dir: str, required=(ID, PR.LABEL)) -> DataFrame:
-    return P.validation_report(tables.customers(spark, data_dir, raw=True), list(required))
+    """The result of the check; a table that fails it raises ``TableCheckError``."""
+    df = P.require_valid(tables.customers(spark, data_dir, raw=True), list(required))
+    return P.validation_report(df, list(required))
 
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +119,9 @@ def drop_columns(spark: SparkSession, data_dir: str, names=(ID,)) -> DataFrame:
     return C.drop_columns(tables.customers(spark, data_dir, raw=True), list(names))
 
 
-def impute(spark: SparkSession, data_dir: str, strategy: str = "median") -> DataFrame:
+def impute(spark: SparkSession, data_dir: str, strategy: str = "median", model_dir: str | None = None) -> DataFrame:
     df = _customers(spark, data_dir)
-    model = C.Imputer(PR.INCOMPLETE, strategy=strategy).fit(df)
+    model = _fitted(C.Imputer(PR.INCOMPLETE, strategy=strategy), df, "impute", model_dir)
     return _with_id(model.transform(df), PR.INCOMPLETE)
 
 
@@ -132,14 +143,16 @@ def filter_rows(spark: SparkSession, data_dir: str, predicate: str = "WarehouseT
     return _with_id(C.filter_rows(df, predicate), ["WarehouseToHome", "Churn"])
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scale(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     df = _customers(spark, data_dir)
-    return _with_id(C.StandardScaler(PR.NUMERIC_FEATURES).fit(df).transform(df), PR.NUMERIC_FEATURES)
+    model = _fitted(C.StandardScaler(PR.NUMERIC_FEATURES), df, "standard_scale", model_dir)
+    return _with_id(model.transform(df), PR.NUMERIC_FEATURES)
 
 
-def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_scale(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     df = _customers(spark, data_dir)
-    return _with_id(C.RobustScaler(PR.NUMERIC_FEATURES).fit(df).transform(df), PR.NUMERIC_FEATURES)
+    model = _fitted(C.RobustScaler(PR.NUMERIC_FEATURES), df, "robust_scale", model_dir)
+    return _with_id(model.transform(df), PR.NUMERIC_FEATURES)
 
 
 def iqr_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,60 +198,52 @@ def typed_preprocessing(spark: SparkSession, data_dir: str, degree: int = 2) ->
 # ---------------------------------------------------------------- notebook cleaning recipe
 
 
-def run_clean_recipe(df: DataFrame) -> tuple[DataFrame, list[dict]]:
-    """Apply the notebook recipe in order; return the cleaned rows and the step audit.
+AUDIT_SCHEMA = "step_no int, column string, rows_before bigint, rows_after bigint, nulls_before bigint, nulls_after bigint, value double"
+RECIPE_COLUMNS = ["CouponUsed", "HourSpendOnApp", "WarehouseToHome", "Tenure", "DaySinceLastOrder", "OrderAmountHikeFromlastYear", "OrderCount"]
+
+
+def _null_counts(df: DataFrame) -> dict:
+    """Rows, and nulls of each column of the recipe."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(q(c).isNull()).alias(c) for c in RECIPE_COLUMNS]).first().asDict()
+
+
+def run_clean_recipe(df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Apply the notebook recipe in order; write and return the cleaned rows and the audit of its steps.
 
     Statistics use the rows present at their step: the mean of app hours is
     taken before the distance filter, the later medians and means after it.
+    Every count in the audit is measured on the rows that enter or leave the step.
     """
-    cols = [c for c, _, _ in PR.CLEAN_RECIPE]
-
-    def null_counts(frame: DataFrame) -> dict:
-        r = frame.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.when(q(c).isNull(), F.lit(1))).alias(c) for c in cols]).first()
-        return r.asDict()
-
-    before = null_counts(df)
-    filled = df.withColumn("CouponUsed", F.coalesce(clean_double(q("CouponUsed")), F.lit(0.0)))
-    app_mean = C.fill_values(filled, ["HourSpendOnApp"], "mean")["HourSpendOnApp"]
-    filled = filled.withColumn("HourSpendOnApp", F.coalesce(q("HourSpendOnApp"), F.lit(app_mean).cast("double")))
+    app_mean = C.fill_values(df, ["HourSpendOnApp"], "mean")["HourSpendOnApp"]
+    first = {"CouponUsed": 0.0, "HourSpendOnApp": app_mean}
+    filled = df.withColumns({c: F.coalesce(clean_double(q(c)), F.lit(v).cast("double")) for c, v in first.items()})
     kept = C.filter_rows(filled, q("WarehouseToHome") <= 36.0)
-    after = null_counts(kept)
-    medians = C.fill_values(kept, ["Tenure", "DaySinceLastOrder"], "median")
-    means = C.fill_values(kept, ["OrderAmountHikeFromlastYear", "OrderCount"], "mean")
-    fills = {**medians, **means}
-    cleaned = kept.withColumns({c: F.coalesce(q(c), F.lit(v).cast("double")) for c, v in fills.items()})
-    rows0, rows1 = before["_rows"], after["_rows"]
-    audit = [
-        dict(step_no=1, column="CouponUsed", rows_before=rows0, rows_after=rows0, nulls_before=before["CouponUsed"], nulls_after=0, value=0.0),
-        dict(step_no=2, column="HourSpendOnApp", rows_before=rows0, rows_after=rows0, nulls_before=before["HourSpendOnApp"], nulls_after=0, value=app_mean),
-        dict(step_no=3, column="WarehouseToHome", rows_before=rows0, rows_after=rows1, nulls_before=before["WarehouseToHome"], nulls_after=after["WarehouseToHome"], value=36.0),
-    ]
-    for i, c in enumerate(["Tenure", "DaySinceLastOrder", "OrderAmountHikeFromlastYear", "OrderCount"]):
-        audit.append(dict(step_no=4 + i, column=c, rows_before=rows1, rows_after=rows1, nulls_before=after[c], nulls_after=0, value=fills[c]))
+    second = C.fill_values(kept, ["Tenure", "DaySinceLastOrder"], "median") | C.fill_values(
+        kept, ["OrderAmountHikeFromlastYear", "OrderCount"], "mean"
+    )
+    cleaned = written(
+        kept.withColumns({c: F.coalesce(q(c), F.lit(v).cast("double")) for c, v in second.items()}), f"{out_dir}/cleaned"
+    )
+    at = [_null_counts(d) for d in (df, filled, kept, cleaned)]
+    values = {**first, "WarehouseToHome": 36.0, **second}
+    steps = []
+    for i, c in enumerate(RECIPE_COLUMNS):
+        before, after = at[min(max(i - 1, 0), 2)], at[min(max(i, 1), 3)]
+        steps.append((i + 1, c, before["rows"], after["rows"], before[c], after[c], values[c]))
+    audit = df.sparkSession.createDataFrame(steps, AUDIT_SCHEMA)
+    audit.coalesce(1).write.mode("overwrite").json(f"{out_dir}/audit")
     return cleaned, audit
 
 
-AUDIT_SCHEMA = "step_no int, column string, rows_before bigint, rows_after bigint, nulls_before bigint, nulls_after bigint, value double"
-RECIPE_COLUMNS = ["CouponUsed", "HourSpendOnApp", "WarehouseToHome", "Tenure", "DaySinceLastOrder", "OrderAmountHikeFromlastYear", "OrderCount"]
-
-
-def clean_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, _ = run_clean_recipe(_customers(spark, data_dir))
+def clean_recipe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned customers; the table and its audit are written side by side."""
+    cleaned, _ = run_clean_recipe(_customers(spark, data_dir), out_dir or new_output_dir(spark, "clean_recipe"))
     return cleaned.select(q(ID), q(PR.LABEL), *[q(c) for c in RECIPE_COLUMNS])
 
 
-def transform_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, audit = run_clean_recipe(_customers(spark, data_dir))
-    return spark.createDataFrame([tuple(a[k] for k in ("step_no", "column", "rows_before", "rows_after", "nulls_before", "nulls_after", "value")) for a in audit], AUDIT_SCHEMA)
-
-
-def write_clean_recipe(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the cleaned table (Parquet) and the step audit (JSON) side by side."""
-    cleaned, audit = run_clean_recipe(_customers(spark, data_dir))
-    cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-    audit_df = spark.createDataFrame([tuple(a[k] for k in ("step_no", "column", "rows_before", "rows_after", "nulls_before", "nulls_after", "value")) for a in audit], AUDIT_SCHEMA)
-    audit_df.coalesce(1).write.mode("overwrite").json(f"{out_dir}/audit")
-    return spark.read.parquet(f"{out_dir}/cleaned")
+def transform_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each step of the cleaning recipe changed."""
+    return run_clean_recipe(_customers(spark, data_dir), out_dir or new_output_dir(spark, "clean_recipe"))[1]
 
 
 # ---------------------------------------------------------------- features
@@ -255,6 +260,11 @@ def group_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_id(out, [s.name for s in PR.GROUP_MEANS])
 
 
+def declared_features(spark: SparkSession, data_dir: str, declared=PR.DECLARED) -> DataFrame:
+    """Features built from a list of declarations, in order; later ones may use earlier ones."""
+    return _with_id(FE.declared_features(_customers(spark, data_dir), declared), [d.name for d in declared])
+
+
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     df = FE.interaction_features(_customers(spark, data_dir), PR.INTERACTIONS)
     return _with_id(df, [n for n, _ in PR.INTERACTIONS])
@@ -306,9 +316,9 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _customers(spark, data_dir).select(q(ID), *[e.cast("int").alias(n) for n, e in exprs.items()])
 
 
-def behaviour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     df = _customers(spark, data_dir)
-    model = FE.MinMaxScores(PR.BEHAVIOUR_SCORES).fit(df)
+    model = _fitted(FE.MinMaxScores(PR.BEHAVIOUR_SCORES), df, "behaviour_scores", model_dir)
     return _with_id(model.transform(df), list(PR.BEHAVIOUR_SCORES))
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.prefix import reused
 from churnscope.operators import evaluate as ev
+from churnscope.session import new_output_dir
 from churnscope.sources import tables
 
 
@@ -86,25 +88,24 @@ def threshold_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.threshold_cost_sweep(scored_rows(spark, data_dir))
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.evaluation_table(thresholded_rows(spark, data_dir))
-
-
-def write_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write per-run metric documents and the ROC, PR and calibration tables.
+def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All metrics per run and split, written with the curves behind them.
 
     Layout under ``out_dir``: ``metrics/`` (one JSON document per run with
     its metrics by split, partitioned by run_id), ``roc_curve/``,
     ``pr_curve/`` and ``calibration_curve/`` (Parquet). Returns the long
     metric table.
     """
-    report = evaluation_report(spark, data_dir)
+    out_dir = out_dir or new_output_dir(spark, "evaluation_report")
+    rows = reused(thresholded_rows(spark, data_dir))
+    steps = ev.score_steps(rows)
+    report = reused(ev.evaluation_table(rows, steps))
     docs = report.groupBy("run_id", "split").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
     docs = docs.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("split", "metrics"))).alias("splits"))
     docs.write.mode("overwrite").partitionBy("run_id").json(f"{out_dir}/metrics")
-    roc_curve(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/roc_curve")
-    pr_curve(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/pr_curve")
-    calibration_curve(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/calibration_curve")
+    ev.roc_curve(steps, rows).write.mode("overwrite").parquet(f"{out_dir}/roc_curve")
+    ev.pr_curve(steps, rows).write.mode("overwrite").parquet(f"{out_dir}/pr_curve")
+    ev.calibration_curve(rows).write.mode("overwrite").parquet(f"{out_dir}/calibration_curve")
     return report
 
 

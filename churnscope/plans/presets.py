@@ -133,15 +133,14 @@ LABELLED_BINS = [
 # Configured caps for the outlier step.
 CAP_BOUNDS = {"CashbackAmount": {"lower": 60.0, "upper": 300.0}}
 
-# Notebook cleaning recipe, in order: (column, action, value or strategy).
-CLEAN_RECIPE = [
-    ("CouponUsed", "fill", "zero"),
-    ("HourSpendOnApp", "fill", "mean"),
-    ("WarehouseToHome", "keep_at_most", 36.0),
-    ("Tenure", "fill", "median"),
-    ("DaySinceLastOrder", "fill", "median"),
-    ("OrderAmountHikeFromlastYear", "fill", "mean"),
-    ("OrderCount", "fill", "mean"),
-]
-
 DEFAULT_SEED = 42
+
+# Features declared as data, in order: later ones use earlier ones.
+DECLARED = [
+    GroupStat("category_cashback", "PreferedOrderCat", "CashbackAmount", "median"),
+    Arithmetic("cashback_gap", "difference", ("CashbackAmount", "category_cashback")),
+    Arithmetic("cashback_above", "sqrt", ("cashback_gap",)),
+    Arithmetic("contact_points", "sum", ("NumberOfAddress", "NumberOfDeviceRegistered")),
+    Arithmetic("order_value", "product", ("OrderCount", "CashbackAmount")),
+    Arithmetic("tenure_cubed", "power", ("Tenure",), 3.0),
+]

@@ -59,6 +59,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}/{uuid.uuid4().hex}"
 
 
+def lasting_output_dir(spark: SparkSession, name: str) -> str:
+    """A sub-folder that a later session finds again, for jobs that resume.
+
+    It lies directly in the configured ``spark.checkpoint.dir``; Spark's own
+    checkpoint folder below that changes with every session.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or scratch_root(spark)
+    return f"{root.rstrip('/')}/{name}"
+
+
 def path_bytes(spark: SparkSession, path: str) -> int | None:
     """Bytes under a path of any file system that Spark reads; None if there is no such path."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -60,6 +60,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+def written(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a result as Parquet and return the table as read back. An empty one keeps its columns."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_splits(df: DataFrame, path: str, split_col: str = "split") -> None:
     df.write.mode("overwrite").partitionBy(split_col).parquet(path)
 

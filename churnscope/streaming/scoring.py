@@ -30,25 +30,29 @@ def stream_source(path: str) -> str:
     return path
 
 
+def request_files(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source(source))
+
+
+def append(df: DataFrame, out_dir: str, name: str, *partition_by: str, available_now: bool = True):
+    """Start appending a stream to the table ``name``; progress is kept in a checkpoint beside it."""
+    w = df.writeStream.format("parquet").option("path", f"{out_dir}/{name}").partitionBy(*partition_by).option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/{name}"
+    ).outputMode("append")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
 def start_scoring(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str,
                   files_per_batch: int = 1, available_now: bool = True):
     """Start the scoring and quarantine queries; returns both StreamingQuery handles."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source(source))
-    once = stream.dropDuplicates(["request_id"])
+    once = request_files(spark, source, schema, files_per_batch).dropDuplicates(["request_id"])
     parsed = R.parse_payloads(once, features)
     scored = L.score(parsed.where("valid"), run, ["request_id", "customer_id"]).select(
         "request_id", "customer_id", "run_id", "probability", "prediction"
     )
     rejected = parsed.where("NOT valid").select("request_id", "customer_id", "received_at", "channel", "payload", "reason")
-
-    def sink(df: DataFrame, name: str):
-        w = df.writeStream.format("parquet").option("path", f"{out_dir}/{name}").option(
-            "checkpointLocation", f"{out_dir}/_checkpoints/{name}"
-        ).outputMode("append")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start()
-
-    return sink(scored, "scored"), sink(rejected, "quarantine")
+    return append(scored, out_dir, "scored", available_now=available_now), append(rejected, out_dir, "quarantine", available_now=available_now)
 
 
 def run_until_caught_up(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str,
