@@ -43,6 +43,12 @@ def seeded_positions(df: DataFrame, seed: int, within: Sequence[str] = ()) -> Da
     return pre.withColumnRenamed("_mult_before", "_pos0").withColumnRenamed("_mult_through", "_pos1").drop("_h")
 
 
+def one_row_per_position(df: DataFrame, seed: int) -> DataFrame:
+    """Every row of ``df``, with its 0-based ``position`` in the seeded order."""
+    pos = seeded_positions(df, seed)
+    return pos.withColumn("position", F.explode(F.sequence(F.col("_pos0"), F.col("_pos1") - 1))).drop("_pos0", "_pos1", "_mult")
+
+
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     """Emit each row ``count_col`` times, expanding large counts in chunks.
 

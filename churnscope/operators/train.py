@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -26,7 +29,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import q
@@ -37,10 +40,11 @@ from churnscope.operators.clean import Imputer, OneHotEncoder, PolynomialExpande
 FEATURES_COL = "features"
 WEIGHT_COL = "class_weight"
 ROWS_PER_PARTITION = 200_000
+PARALLEL_FITS = 5  # Spark jobs of that many fits run side by side
 
 FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees")
 
-# Small default grids; any non-empty product of parameter lists is accepted.
+# Grids for a quick search; any non-empty product of parameter lists is accepted.
 DEFAULT_GRIDS = {
     "logistic_regression": {"C": [0.1, 1.0], "penalty": ["l2"]},
     "decision_tree": {"max_depth": [3, 5]},
@@ -61,8 +65,12 @@ class Prepared:
 
 
 def fit_preprocessing(train: DataFrame, numeric: Sequence[str], text: Sequence[str], numeric_fill: str = "median",
-                      robust: bool = False, degree: int = 1, drop_first: bool = True) -> Prepared:
-    """Fit fill values, optional robust scaling and degree expansion, and one-hot levels on ``train``."""
+                      robust: bool = False, degree: int = 1, drop_first: bool = True,
+                      keep: Collection[str] | None = None) -> Prepared:
+    """Fit fill values, optional robust scaling and degree expansion, and one-hot levels on ``train``.
+
+    ``keep`` names the encoded features to use; all of them unless given.
+    """
     stages = [Imputer(numeric, strategy=numeric_fill), TextImputer(text)]
     if robust:
         stages.append(RobustScaler(numeric))
@@ -73,7 +81,7 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], text: Sequence[s
     out_cols = fitted.transform(train.limit(0)).columns
     dummies = {name for levels in fitted.stages[-1].get_state().values() for _, name in levels}
     numeric_out = set(_expected(numeric, degree))
-    names = [c for c in out_cols if c in numeric_out or c in dummies]
+    names = [c for c in out_cols if (c in numeric_out or c in dummies) and (keep is None or c in keep)]
     assembler = VectorAssembler(inputCols=names, outputCol=FEATURES_COL, handleInvalid="keep")
     return Prepared(PipelineModel(stages=list(fitted.stages) + [assembler]), names)
 
@@ -151,18 +159,31 @@ def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(n_rows // ROWS_PER_PARTITION + 1, F.xxhash64(*cols)).sortWithinPartitions(*cols)
 
 
+def training_features(train: DataFrame, label: str, numeric, text, prep_kwargs: dict | None = None) -> tuple[Prepared, DataFrame, int]:
+    """Fit preprocessing on ``train``; also return the weighted feature rows for classifiers, and their number.
+
+    The rows are computed once, however many classifiers and passes read them.
+    """
+    prep = fit_preprocessing(train, numeric, text, **(prep_kwargs or {}))
+    n_rows = train.count()
+    rows = prep.model.transform(in_fixed_order(balanced_weights(train, label), n_rows))
+    return prep, reused(rows.select(q(label), WEIGHT_COL, FEATURES_COL)), n_rows
+
+
 def fit_model(train: DataFrame, family: str, params: dict, label: str, numeric, text, seed: int = 42,
               prep_kwargs: dict | None = None) -> tuple[PipelineModel, list[str]]:
     """Fit preprocessing and a class-balanced classifier on ``train``; return the model and its feature names."""
-    prep = fit_preprocessing(train, numeric, text, **(prep_kwargs or {}))
-    weighted = balanced_weights(train, label)
-    n_rows = weighted.count()
-    feats = prep.model.transform(in_fixed_order(weighted, n_rows))
-    clf = make_classifier(family, params, label, seed, n_rows=float(n_rows))
-    model = clf.fit(feats)
+    prep, rows, n_rows = training_features(train, label, numeric, text, prep_kwargs)
+    model = make_classifier(family, params, label, seed, n_rows=float(n_rows)).fit(rows)
     return PipelineModel(stages=list(prep.model.stages) + [model]), prep.feature_names
 
 
+def in_parallel(df: DataFrame, work: Callable, items: Sequence) -> list:
+    """``work`` on every item, each running its own Spark jobs; small fits leave most executors idle otherwise."""
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(df.sparkSession)(work), items, chunksize=1)
+
+
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Positive-class probability for every row, with the ``keep`` columns."""
     scored = positive_probability(model.transform(df))
@@ -181,34 +202,35 @@ def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def cv_scores(folded: DataFrame, family: str, candidates: Sequence[dict], label: str, numeric, text,
+def read_params(text: str) -> dict:
+    return json.loads(text)
+
+
+def cv_scores(folded: DataFrame, candidates: Sequence[tuple[str, dict]], label: str, numeric, text,
               seed: int = 42, prep_kwargs: dict | None = None, with_train: bool = True) -> DataFrame:
-    """Score every candidate on every held-out fold (and, optionally, on its own training folds).
+    """Score every candidate (family, parameters) on every held-out fold and, optionally, on its own training folds.
 
+    Preprocessing is fitted once per fold and shared by the candidates.
     Returns rows (cand, fold, part, label, score) with part 'test' or 'train'.
     """
     folded = reused(folded)
-    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
-    parts = []
-    for ci, params in enumerate(candidates):
-        for f in folds:
-            train = folded.where(F.col("fold") != f)
-            test = folded.where(F.col("fold") == f)
-            model, _ = fit_model(train, family, params, label, numeric, text, seed, prep_kwargs)
-            s = score(model, test, [label]).select(
-                F.lit(ci).alias("cand"), F.lit(f).alias("fold"), F.lit("test").alias("part"),
-                F.col(label).alias("label"), F.col("probability").alias("score"),
-            )
-            parts.append(s)
-            if with_train:
-                parts.append(score(model, train, [label]).select(
-                    F.lit(ci).alias("cand"), F.lit(f).alias("fold"), F.lit("train").alias("part"),
-                    F.col(label).alias("label"), F.col("probability").alias("score"),
+
+    def one_fold(fold: int) -> DataFrame:
+        prep, rows, n_rows = training_features(folded.where(F.col("fold") != fold), label, numeric, text, prep_kwargs)
+        held = reused(prep.model.transform(folded.where(F.col("fold") == fold)).select(q(label), FEATURES_COL))
+        parts = {"test": held, "train": rows} if with_train else {"test": held}
+        out = []
+        for i, (family, params) in enumerate(candidates):
+            model = make_classifier(family, params, label, seed, n_rows=float(n_rows)).fit(rows)
+            for part, features in parts.items():
+                out.append(positive_probability(model.transform(features)).select(
+                    F.lit(i).alias("cand"), F.lit(fold).alias("fold"), F.lit(part).alias("part"),
+                    q(label).alias("label"), F.col("probability_1").alias("score"),
                 ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return reused(reduce(DataFrame.unionByName, out))
+
+    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
+    return reduce(DataFrame.unionByName, in_parallel(folded, one_fold, folds))
 
 
 def fold_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -220,21 +242,28 @@ def fold_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     return cm.join(auc, keys, "left").select(*keys, "roc_auc", "f1", "accuracy", "precision", "recall", "tp", "fp", "fn", "tn")
 
 
-def grid_table(metrics: DataFrame, candidates: Sequence[dict], metric: str = "roc_auc") -> DataFrame:
-    """One row per candidate: mean and population std over folds, mean train score, rank."""
-    from pyspark.sql import Window
-
-    spark = metrics.sparkSession
-    names = spark.createDataFrame([(i, params_json(p)) for i, p in enumerate(candidates)], "cand int, params string")
+def grid_table(metrics: DataFrame, candidates: Sequence[tuple[str, dict]], metric: str = "roc_auc") -> DataFrame:
+    """One row per candidate: mean and population std over folds, mean train score, rank within its family."""
+    names = metrics.sparkSession.createDataFrame(
+        [(i, family, params_json(p)) for i, (family, p) in enumerate(candidates)], "cand int, family string, params string"
+    )
     test = metrics.where(F.col("part") == "test").groupBy("cand").agg(
         F.avg(metric).alias("mean_test"), F.stddev_pop(metric).alias("std_test")
     )
     train = metrics.where(F.col("part") == "train").groupBy("cand").agg(F.avg(metric).alias("mean_train"))
     out = names.join(test, "cand", "left").join(train, "cand", "left")
-    w = Window.orderBy(F.col("mean_test").desc_nulls_last())
+    w = Window.partitionBy("family").orderBy(F.col("mean_test").desc_nulls_last())
     return out.withColumn("rank", F.rank().over(w).cast("int"))
 
 
+def best_candidates(table: DataFrame) -> dict[str, tuple[int, float]]:
+    """Per family, the best candidate (the earliest in the grid on ties) and its mean score."""
+    out: dict[str, tuple[int, float]] = {}
+    for r in table.where("rank = 1").orderBy("cand").collect():
+        out.setdefault(r["family"], (r["cand"], r["mean_test"]))
+    return out
+
+
 def platt_fit(scored: DataFrame, label: str = "label", score_col: str = "score") -> tuple[float, float]:
     """Platt's sigmoid fit q = 1 / (1 + exp(a * s + b)) with his smoothed targets.
 
@@ -264,12 +293,6 @@ def platt_average(score_col: str, calibrators: Sequence[tuple[float, float]]) ->
     return sum(terms[1:], terms[0]) / F.lit(float(len(terms)))
 
 
-def best_params(table: DataFrame, candidates: Sequence[dict]) -> tuple[int, dict]:
-    """The rank-1 candidate with the earliest grid position."""
-    r = table.orderBy(F.col("rank").asc(), F.col("cand").asc()).select("cand").first()
-    return int(r[0]), candidates[int(r[0])]
-
-
 def feature_importances(model: PipelineModel, names: Sequence[str]) -> list[tuple[str, float]]:
     """Tree importances, else absolute coefficients, else zeros; in feature order."""
     clf = model.stages[-1]

@@ -144,3 +144,12 @@ DECLARED = [
     Arithmetic("order_value", "product", ("OrderCount", "CashbackAmount")),
     Arithmetic("tenure_cubed", "power", ("Tenure",), 3.0),
 ]
+
+# Grids of the configured first search, for clusters with hours to spare.
+WIDE_GRIDS = {
+    "logistic_regression": {"penalty": ["l1", "l2"], "C": [0.1, 0.5, 1.0, 5.0, 10.0]},
+    "random_forest": {"n_estimators": [100, 200, 300], "max_depth": [5, 10, 15, 20], "min_samples_leaf": [1, 2, 4]},
+    "boosted_trees": {
+        "n_estimators": [100, 200, 300], "max_depth": [3, 5, 7, 9], "learning_rate": [0.01, 0.1, 0.3], "subsample": [0.7, 0.8, 1.0],
+    },
+}

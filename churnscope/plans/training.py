@@ -10,12 +10,13 @@ training rows inside each fit.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.order import seeded_positions
+from churnscope.functions.order import one_row_per_position
 from churnscope.functions.prefix import reused
 from churnscope.operators import evaluate as ev
 from churnscope.operators import split as SP
@@ -92,14 +93,13 @@ def grid_search(spark: SparkSession, data_dir: str, family: str = "logistic_regr
     recall, F1 and ROC-AUC.
     """
     grid = grid or TR.DEFAULT_GRIDS[family]
-    candidates = TR.grid_points(grid)
+    candidates = [(family, p) for p in TR.grid_points(grid)]
     parts = split_customers(spark, data_dir)
     train = parts.where(F.col("split") == "train")
     folded = training_folds(train)
-    scored = TR.cv_scores(folded, family, candidates, PR.LABEL, NUMERIC, TEXT, SEED)
-    metrics = reused(TR.fold_metrics(scored))
-    table = TR.grid_table(metrics, candidates, metric)
-    _, best = TR.best_params(table, candidates)
+    scored = TR.cv_scores(folded, candidates, PR.LABEL, NUMERIC, TEXT, SEED)
+    table = reused(TR.grid_table(TR.fold_metrics(scored), candidates, metric))
+    best = candidates[TR.best_candidates(table)[family][0]][1]
     model, names = TR.fit_model(train, family, best, PR.LABEL, NUMERIC, TEXT, SEED)
     path = save_model(spark, model, names, f"grid_{family}")
     val = TR.score(model, parts.where(F.col("split") == "validation"), [PR.LABEL])
@@ -119,17 +119,15 @@ def val_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def cross_val_scores(spark: SparkSession, data_dir: str, family: str = "logistic_regression",
                      params: dict | None = None) -> DataFrame:
     """Held-out accuracy per fold at threshold 0.5, with mean and population deviation."""
-    from pyspark.sql import Window
-
     params = params or {"C": 1.0, "penalty": "l2"}
     parts = split_customers(spark, data_dir)
     folded = training_folds(parts.where(F.col("split") == "train"))
-    scored = TR.cv_scores(folded, family, [params], PR.LABEL, NUMERIC, TEXT, SEED, with_train=False)
-    m = TR.fold_metrics(scored).where(F.col("part") == "test")
+    scored = TR.cv_scores(folded, [(family, params)], PR.LABEL, NUMERIC, TEXT, SEED, with_train=False)
+    right = (F.col("score") >= 0.5).cast("int") == F.col("label")
+    folds = scored.groupBy("cand", "fold").agg(F.count(F.lit(1)).alias("rows"), F.avg(right.cast("double")).alias("accuracy"))
     w = Window.partitionBy("cand")
-    return m.select(
-        F.col("fold").cast("int"), (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("long").alias("rows"),
-        "accuracy", F.avg("accuracy").over(w).alias("mean_accuracy"), F.stddev_pop("accuracy").over(w).alias("std_accuracy"),
+    return folds.select(
+        F.col("fold").cast("int"), "rows", "accuracy", F.avg("accuracy").over(w).alias("mean_accuracy"), F.stddev_pop("accuracy").over(w).alias("std_accuracy"),
     )
 
 
@@ -142,27 +140,22 @@ def learning_curve(spark: SparkSession, data_dir: str, family: str = "logistic_r
     params = params or {"C": 1.0, "penalty": "l2"}
     parts = split_customers(spark, data_dir)
     folded = training_folds(parts.where(F.col("split") == "train"))
-    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
-    rows = []
-    for f in folds:
-        train_part = folded.where(F.col("fold") != f).drop("fold")
-        held = folded.where(F.col("fold") == f)
-        pos = seeded_positions(train_part, SEED + 1)
-        pos = pos.withColumn("_p", F.explode(F.sequence(F.col("_pos0"), F.col("_pos1") - 1))).drop("_pos0", "_pos1", "_mult")
-        pos = reused(pos)
-        m = pos.count()
-        for frac in fractions:
-            size = max(math.ceil(frac * m), 1)
-            prefix = pos.where(F.col("_p") < size).drop("_p")
+
+    def one_fold(fold: int) -> list[tuple]:
+        pos = reused(one_row_per_position(folded.where(F.col("fold") != fold).drop("fold"), SEED + 1))
+        held, n, out = folded.where(F.col("fold") == fold), pos.count(), []
+        for fraction in fractions:
+            size = max(math.ceil(fraction * n), 1)
+            prefix = pos.where(F.col("position") < size).drop("position")
             model, _ = TR.fit_model(prefix, family, params, PR.LABEL, NUMERIC, TEXT, SEED)
-            acc_train = _accuracy(TR.score(model, prefix, [PR.LABEL]))
-            acc_test = _accuracy(TR.score(model, held, [PR.LABEL]))
-            rows.append((float(frac), f, float(size), acc_train, acc_test))
-    df = spark.createDataFrame(rows, "fraction double, fold int, train_rows double, train_accuracy double, test_accuracy double")
-    return df.groupBy("fraction").agg(
-        F.avg("train_rows").alias("train_rows"), F.avg("train_accuracy").alias("train_accuracy"),
-        F.avg("test_accuracy").alias("test_accuracy"),
-    )
+            accuracy = [_accuracy(TR.score(model, part, [PR.LABEL])) for part in (prefix, held)]
+            out.append((float(fraction), float(size), *accuracy))
+        return out
+
+    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
+    rows = [r for found in TR.in_parallel(folded, one_fold, folds) for r in found]
+    df = spark.createDataFrame(rows, "fraction double, train_rows double, train_accuracy double, test_accuracy double")
+    return df.groupBy("fraction").agg(*[F.avg(c).alias(c) for c in ("train_rows", "train_accuracy", "test_accuracy")])
 
 
 def _accuracy(scored: DataFrame) -> float:
@@ -208,3 +201,49 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str, run_id: int | None =
     ).json(path)
     test = run.where(F.col("split") == "test")
     return test.select("customer_id", "label", "score", TR.platt_average("score", calibrators).alias("calibrated"))
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, family: str = "logistic_regression", params: dict | None = None,
+                           repeats: int = 5) -> DataFrame:
+    """Accuracy lost on held-out rows when one input column is shuffled: mean and deviation over seeded repeats.
+
+    The test rows stand in a seeded order; in each repeat, a row takes the
+    column's value from the row a seeded distance further on, in a circle. One
+    join per repeat serves all columns, and one aggregate gives all accuracies.
+    """
+    parts = split_customers(spark, data_dir)
+    model, _ = TR.fit_model(parts.where("split = 'train'"), family, params or {}, PR.LABEL, NUMERIC, TEXT, SEED)
+    test = reused(one_row_per_position(parts.where("split = 'test'").drop("split"), SEED))
+    n = test.count()
+    distances = [(r, 1 + random.Random(SEED + r).randrange(max(n - 1, 1))) for r in range(repeats)]
+    inputs = [*NUMERIC, *TEXT]
+    shifts = F.array(*[F.struct(F.lit(r).alias("repeat"), F.lit(d).alias("distance")) for r, d in distances])
+    repeated = test.select("*", F.inline(shifts))
+    donors = test.select(F.col("position").alias("donor"), F.struct(*inputs).alias("other"))
+    pairs = repeated.withColumn("donor", (F.col("position") + F.col("distance")) % n).join(donors, "donor")
+    changed = pairs.withColumn("shuffled", F.explode(F.array(*[F.lit(c) for c in inputs]))).withColumns(
+        {c: F.when(F.col("shuffled") == c, F.col("other").getField(c)).otherwise(F.col(c)) for c in inputs}
+    )
+    whole = _accuracy(TR.score(model, test, [PR.LABEL]))
+    right = ((F.col("probability") >= 0.5).cast("int") == F.col(PR.LABEL)).cast("double")
+    lost = TR.score(model, changed, ["shuffled", "repeat", PR.LABEL]).groupBy("shuffled", "repeat").agg((whole - F.avg(right)).alias("lost"))
+    return lost.groupBy(F.col("shuffled").alias("feature")).agg(
+        F.avg("lost").alias("mean_accuracy_lost"), F.stddev_pop("lost").alias("std_accuracy_lost")
+    )
+
+
+def selection_stability(spark: SparkSession, data_dir: str, k: int = 50, family: str = "logistic_regression",
+                        params: dict | None = None, stable_share: float = 0.7) -> DataFrame:
+    """On how many of five folds each feature is among the k most important ones of a model fitted without the fold."""
+    folded = training_folds(split_customers(spark, data_dir).where("split = 'train'"))
+
+    def one_fold(fold: int) -> list[tuple]:
+        model, names = TR.fit_model(folded.where(F.col("fold") != fold), family, params or {}, PR.LABEL, NUMERIC, TEXT, SEED)
+        return [(fold, name, value) for name, value in TR.feature_importances(model, names)]
+
+    rows = [r for found in TR.in_parallel(folded, one_fold, range(5)) for r in found]
+    found = spark.createDataFrame(rows, "fold int, feature string, importance double")
+    place = F.row_number().over(Window.partitionBy("fold").orderBy(F.col("importance").desc(), "feature"))
+    counts = found.withColumn("place", place).groupBy("feature").agg(F.count_if(F.col("place") <= k).cast("int").alias("folds_selected"))
+    share = F.col("folds_selected") / 5
+    return counts.select("feature", "folds_selected", share.alias("share"), (share >= stable_share).alias("stable"))
