@@ -221,13 +221,8 @@ def quartile_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, column: str, id_col: str = "CustomerID") -> DataFrame:
     """Rows whose value lies strictly outside the column's 1.5 IQR fences."""
-    fences = quartile_table(df, [column]).select("lower_fence", "upper_fence").withColumn("_k", F.lit(0))
-    v = clean_double(q(column))
-    rows = df.select(q(id_col), v.alias("value")).where(F.col("value").isNotNull()).withColumn("_k", F.lit(0))
-    out = rows.join(fences, "_k")
-    return out.where((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).select(
-        q(id_col), "value"
-    )
+    lower, upper = quartile_table(df, [column]).select("lower_fence", "upper_fence").first()
+    return df.select(q(id_col), clean_double(q(column)).alias("value")).where(~F.col("value").between(lower, upper))
 
 
 def distinct_value_table(df: DataFrame, cols: Sequence[str], quartiles: DataFrame) -> DataFrame:
