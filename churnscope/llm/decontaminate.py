@@ -2,11 +2,11 @@
 
 Every window of ``window`` words of a benchmark item is looked for. Any place
 where one occurs holds a shorter run of its words, a *seed*, that starts at a
-multiple of the stride. So documents are cut into words once, and only one
-hash per stride streams past the set of item seeds. Around a match, the words
-themselves are compared with the item windows, and only real hits are
-shuffled. Both sets are broadcast when their measured size is small, and
-joined by Spark's own choice otherwise.
+multiple of the stride. So only one hash per stride, without its text, meets
+the set of item seeds. The few matches are grouped by document and joined to
+the texts once; there, the windows around them are cut out and compared with
+those of the items. Seeds and windows of items are broadcast when their
+measured size is small, and joined by Spark's own choice otherwise.
 """
 
 from __future__ import annotations
@@ -53,6 +53,15 @@ def seeds(words: str, length: int, stride: int) -> Column:
     )
 
 
+def windows_around(words: Column, seed: Column) -> Column:
+    """The windows that hold a seed, as ``start``, ``length`` and text (``tried``)."""
+    start, length = seed["start"], seed["length"]
+    first = F.greatest(start - F.floor((length + 1) / 2).cast("int") + 1, F.lit(0))
+    last = F.least(start, F.size(words) - length)
+    around = F.when(last >= first, F.sequence(first, F.greatest(first, last))).otherwise(F.array().cast("array<int>"))
+    return F.transform(around, lambda i: F.struct(i.alias("start"), length.alias("length"), window_at(words, i, length).alias("tried")))
+
+
 def contaminated_spans(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """Per document: ``n_words``, ``spans`` (sorted runs of hit words, as ``start`` and ``length``) and ``items``.
 
@@ -74,19 +83,24 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     if (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= BROADCAST_WINDOWS:
         passages, known = F.broadcast(passages), F.broadcast(known)
 
-    words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
-    # Start -1 stands for the document itself, so documents without a match keep their row.
-    itself = F.array(F.struct(F.lit(-1).alias("start"), F.lit(0).alias("length"), F.lit(None).cast("long").alias("seed")))
-    places = words.select("id", "words", F.inline(F.concat(itself, *(seeds("words", k, stride_of(k)) for k in lengths))))
-    near = places.join(known, (F.col("seed") == F.col("known")) & (F.col("length") == F.col("window")), "left").where("start < 0 or known is not null").drop("window")
-    first = F.greatest(F.col("start") - F.floor((F.col("length") + 1) / 2).cast("int") + 1, F.lit(0))
-    last = F.least("start", F.size("words") - F.col("length"))
-    around = F.when(F.col("start") < 0, F.array(F.lit(-1))).when(last >= first, F.sequence(first, F.greatest(last, first))).otherwise(F.array().cast("array<int>"))
-    tried = near.select("id", "words", "length", F.explode(around).alias("start"))
-    met = tried.join(passages, (window_at(F.col("words"), F.col("start"), F.col("length")) == F.col("passage")) & (F.col("length") == F.col("window")), "left")
-    found = met.where("start < 0 or passage is not null").groupBy("id").agg(
-        F.max(F.when(F.col("start") < 0, F.size("words"))).alias("n_words"),
-        F.array_sort(F.collect_set(F.when(F.col("start") >= 0, F.struct("start", "length")))).alias("hits"),
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("version"), F.col(text_col).alias("text"))
+    words = texts.select("id", "version", words_of(F.col("text")).alias("words"))
+    # Start -1 stands for the document itself and has its number of words as length, so documents without a match keep their row.
+    itself = F.array(F.struct(F.lit(-1).alias("start"), F.size("words").alias("length"), F.col("version").alias("seed")))
+    places = words.select("id", "version", F.inline(F.concat(itself, *(seeds("words", k, stride_of(k)) for k in lengths))))
+    near = places.join(known, (F.col("seed") == F.col("known")) & (F.col("length") == F.col("window")), "left").where("start < 0 or known is not null")
+    matched = near.groupBy("id", "version").agg(
+        F.max(F.when(F.col("start") < 0, F.col("length"))).alias("n_words"),
+        F.collect_set(F.when(F.col("start") >= 0, F.struct("start", "length"))).alias("near"),
+    ).checkpoint()
+
+    some = matched.where(F.size("near") > 0).toDF("_id", "_version", "_n_words", "near")
+    again = texts.join(some, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))).select("id", "near", words_of(F.col("text")).alias("words"))
+    tried = again.select("id", F.inline(F.flatten(F.transform("near", lambda seed: windows_around(F.col("words"), seed)))))
+    hits = tried.join(passages, (F.col("tried") == F.col("passage")) & (F.col("length") == F.col("window"))).select("id", F.struct("start", "length").alias("hit"), "items")
+    found = matched.select("id", "n_words").unionByName(hits, allowMissingColumns=True).groupBy("id").agg(
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.collect_set("hit")).alias("hits"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
     )
     return found.select("id", "n_words", merged("hits").alias("spans"), "items").withColumnRenamed("id", id_col)

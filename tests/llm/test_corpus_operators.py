@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import os
 import random
 import re
 
@@ -77,7 +78,9 @@ def test_repeated_lines_against_sql(spark, sf0001, monkeypatch):
     oracle.assert_same(line_dedup.deduplicated_lines(spark, sf0001), sf0001, line_dedup.DEDUPLICATED_LINES_SQL)
 
 
-def test_benchmark_passages(spark):
+@pytest.mark.parametrize("broadcast", [decontaminate.BROADCAST_WINDOWS, 0])
+def test_benchmark_passages(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", broadcast)
     rng = random.Random(3)
     items = {1: rng.choices(WORDS, k=30), 2: rng.choices(WORDS, k=13), 3: ["only", "three", "words"], 4: [], 5: None}
     texts = [None, "", "...", "Only; THREE words", "only three", " ".join(items[1][4:17]) + " tail", " ".join(items[1][:12]), ",".join(rng.choices(WORDS, k=500) + items[2] + items[1]), "only three words " * 5]
@@ -100,6 +103,18 @@ def test_benchmark_passages(spark):
     assert decontaminate.contaminated_spans(docs, benchmark.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_large_benchmarks_shuffle_no_copies_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    words = random.Random(4).choices(WORDS, k=6000)
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words[3000:3020]))], "item_id long, text string")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: set(blocks.getAllFiles().mkString("\n").split("\n"))
+    before = files()
+    assert decontaminate.contaminated_spans(docs, benchmark).first()["spans"][0]["start"] == 3000
+    assert sum(os.path.getsize(f) for f in files() - before if os.path.isfile(f)) < 20 * len(" ".join(words))
+
+
 def test_packing_is_whole_and_near_its_bound(spark, docs, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_TASK", 20)  # several tasks and rounds
     pieces = packing.token_pieces(docs, length=64)
