@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 
 import numpy as np
@@ -28,6 +29,9 @@ PIECES_PER_TASK = 50_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"  # the vocabulary of byte_bpe_50k.json, for a faster encoder of the same ids
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+LONG_SPACE = 100_000  # characters; the faster encoder overflows its stack on about a million
+
 _encoders: dict = {}
 
 
@@ -43,6 +47,24 @@ def encoder(folder: str | None = None):
     return _encoders[path]
 
 
+def patient_encoder(folder: str | None = None):
+    """The same tokenizer in a slower library that takes any text."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    if path not in _encoders:
+        _encoders[path] = Tokenizer.from_file(path)
+        _encoders[path].encode_special_tokens = True
+    return _encoders[path]
+
+
+def token_ids(text: str, folder: str | None = None) -> list[int]:
+    """The ids of a text; one with a long run of white space takes the slower encoder."""
+    if len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text)):
+        return patient_encoder(folder).encode(text, add_special_tokens=False).ids
+    return encoder(folder).encode_ordinary(text)
+
+
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, with_ids: bool = True, folder: str | None = None) -> DataFrame:
     """``id_col``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted, ``ids`` (little-endian 32-bit).
 
@@ -52,13 +74,12 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def run(batches):
-        encode = encoder(folder).encode_ordinary
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in chunks_by_size(texts):
                 owners, out = [], []
                 for i in range(a, b):
-                    ids = np.array([*encode(texts[i]), END_ID], dtype="<u4")
+                    ids = np.array([*token_ids(texts[i], folder), END_ID], dtype="<u4")
                     cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                     for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                         data = ids[start:end].tobytes()

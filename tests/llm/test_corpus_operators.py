@@ -134,6 +134,14 @@ def test_packing_is_whole_and_near_its_bound(spark, docs, monkeypatch):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_long_runs_of_white_space_are_encoded(spark):
+    text = "a{}b <|endoftext|>"
+    docs = spark.createDataFrame([(1, text.format(" " * 1_200_000))], "doc_id long, text string")
+    start, space, *end = packing.encoder().encode_ordinary(text.format("  "))  # each space but the last is a token
+    got = np.frombuffer(packing.token_pieces(docs, length=10_000_000).first()["ids"], "<u4")
+    assert got.tolist() == [start, *[space] * 1_199_999, *end, 0]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = ["copy"] * 40 + [None, ""] + ["x" * (i * 7 % 90) for i in range(300)]
     rows = sharding.shard(spark.createDataFrame([(i % 330, t) for i, t in enumerate(texts)], "doc_id long, text string")).toPandas()
