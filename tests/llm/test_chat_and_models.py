@@ -64,6 +64,15 @@ def test_toxicity_learns_marked_words():
     assert ((odd >= 0) & (odd <= 1)).all() and odd[3] < toxicity.THRESHOLD <= odd[4]
 
 
+def test_toxicity_learns_languages_from_whole_texts(monkeypatch):
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    monkeypatch.setattr(toxicity, "LEAST_STEPS", 1)
+    header = "terms of use " * 400  # the same before texts of two made-up languages
+    own = {"aa": "zorvek muldrak ", "bb": "quilina sepiola "}
+    model = toxicity.fit_toxicity([header + t * 50 for t in own.values()], [0, 1], list(own))
+    assert list(model.languages.predict(list(own.values()))[0]) == list(own)
+
+
 def test_toxicity_without_labels():
     scores = toxicity.fit_toxicity([], [], []).score(["a", None])
     assert scores == pytest.approx(scores[0], abs=0.01) and scores[0] < toxicity.THRESHOLD
