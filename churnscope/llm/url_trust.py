@@ -3,7 +3,8 @@
 Rules judge the urls they fit. For all others the host decides: personalised
 PageRank carries trust from the hosts of allowed pages along links, and
 distrust from the hosts of blocked pages against them; a host where distrust
-prevails is blocked.
+prevails is blocked. Pages that no rule fits weigh against the distrust of
+their own host, so a few blocked pages don't block a large host.
 """
 
 from __future__ import annotations
@@ -97,7 +98,9 @@ def host_distrust(judged: DataFrame) -> DataFrame:
     links = links.groupBy("source", "target").agg(F.count("*").alias("pages")).checkpoint()
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "pages")
     share = lambda verdict: F.avg(F.when(F.col("rule_verdict") == verdict, 1.0).otherwise(0.0))
-    seeds = hosts.groupBy("host").agg(share(ALLOW).alias("good"), share(BLOCK).alias("bad")).where("good + bad > 0").checkpoint()
+    seeds = hosts.groupBy("host").agg(share(ALLOW).alias("good"), share(BLOCK).alias("blocked"))
+    open_pages = 1 - F.col("good") - F.col("blocked")
+    seeds = seeds.select("host", "good", F.greatest(F.col("blocked") - open_pages, F.lit(0.0)).alias("bad")).where("good + bad > 0").checkpoint()
     trust = spread(seeds.select("host", F.col("good").alias("seed")), shares(links))
     distrust = spread(seeds.select("host", F.col("bad").alias("seed")), shares(back))
     both = trust.select("host", "score", F.lit(0.0).alias("against")).union(distrust.select("host", F.lit(0.0), "score"))

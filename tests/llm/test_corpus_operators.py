@@ -183,6 +183,13 @@ def test_urls(spark):
     assert (rows[0]["host"], rows[0]["path"], rows[3]["path"], rows[5]["host"]) == ("www.example.com", "/en/a", "", "")
 
 
+def test_the_blocked_share_of_a_host_decides(spark):
+    """Of ten pages, one or seven are blocked by a rule."""
+    pages = [(f"http://{host}.net/{'es' if i < n else 'de'}/{i}", "") for host, n in (("large", 1), ("spam", 7)) for i in range(10)]
+    rows = url_trust.judge_urls(spark.createDataFrame(pages, "url string, html string"), id_col="url").where("rule is null").collect()
+    assert {(r["host"], r["verdict"]) for r in rows} == {("large.net", "allow"), ("spam.net", "block")}
+
+
 def test_hash_of_words_is_stable():
     """Equal words hash alike wherever they stand."""
     hasher = ngram_join.WordHasher(ngram_join.NOT_SPACE)
