@@ -19,7 +19,6 @@ from churnscope.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-MAX_ROUNDS = 30
 TOLERANCE = 1e-6  # of the total score moved in a round
 DISTRUST = 0.5  # share of distrust in a host's score from which it is blocked
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -67,19 +66,21 @@ def matching_rule(host: Column, path: Column, rules) -> Column:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank of ``seeds`` (``host``, ``seed``) over ``links`` (``source``, ``target``, ``share``), as ``host``, ``score``."""
+    """Personalised PageRank of ``seeds`` (``host``, ``seed``) over ``links`` (``source``, ``target``, ``share``), as ``host``, ``score``.
+
+    Ends when scores hardly move and no new host is reached.
+    """
     base = seeds.where("seed > 0").select("host", (F.col("seed") * (1 - DAMPING)).alias("score")).checkpoint()
-    now = base
-    for _ in range(MAX_ROUNDS):
+    now, reached = base, base.count()
+    while True:
         passed = now.join(links, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
         after = base.union(passed).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
         moved = after.select("host", "score").union(now.select("host", -F.col("score"))).groupBy("host").agg(F.sum("score").alias("change")).agg(F.sum(F.abs("change")), F.sum("change"))
         change = moved.first()[0] or 0
-        total = after.agg(F.sum("score")).first()[0] or 0
-        now = after
-        if change <= TOLERANCE * total:
-            break
-    return now
+        total, hosts = after.agg(F.sum("score"), F.count("*")).first()
+        if change <= TOLERANCE * (total or 0) and hosts == reached:
+            return after
+        now, reached = after, hosts
 
 
 def shares(links: DataFrame) -> DataFrame:

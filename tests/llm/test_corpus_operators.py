@@ -190,6 +190,12 @@ def test_the_blocked_share_of_a_host_decides(spark):
     assert {(r["host"], r["verdict"]) for r in rows} == {("large.net", "allow"), ("spam.net", "block")}
 
 
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(32)], "source string, target string, share double")
+    scores = dict(map(tuple, url_trust.spread(spark.createDataFrame([("h0", 1.0)], "host string, seed double"), links).collect()))
+    assert scores == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(33)})
+
+
 def test_hash_of_words_is_stable():
     """Equal words hash alike wherever they stand."""
     hasher = ngram_join.WordHasher(ngram_join.NOT_SPACE)
