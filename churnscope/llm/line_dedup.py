@@ -1,10 +1,10 @@
 """Removal of lines that repeat across documents, as per-document keep bitmaps.
 
-Only hashes of lines are shuffled. They are partitioned by range of hash and
-document, so a line that a third of all documents share spreads over many
-tasks; each range counts its documents per line and the small counts meet in
-a second step. The result is a run-length compressed bitmap per document, and
-``apply_bitmaps`` cuts the text with it.
+Only hashes of lines are shuffled. They are grouped by hash and document
+first, so a line that a third of all documents share spreads over many tasks;
+the small counts and largest documents per line meet in a second step. The
+result is a run-length compressed bitmap per document, and ``apply_bitmaps``
+cuts the text with it.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def dropped_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, m
     keyed = rows.withColumn("key", ascii_lower(F.btrim("line", F.lit(SPACE)))).where(F.char_length("key") >= min_chars)
     hashed = keyed.select(F.md5(F.col("key").cast("binary")).alias("hash"), "id", "version", "position")
     ranged = hashed.repartitionByRange("hash", "id", "version", "position").sortWithinPartitions("hash", F.desc("id"), "version", "position")
-    # Within a range the first row of each line is its largest document; ranges that share a line are merged here.
+    # The order only puts equal lines side by side; no result depends on it.
     per_doc = ranged.groupBy("hash", "id").agg(F.lit(1).alias("one"))
     common = per_doc.groupBy("hash").agg(F.count("*").alias("docs"), F.max("id").alias("keeper")).where(F.col("docs") >= min_docs)
     lost = ranged.join(common.select("hash", "keeper"), "hash").where(~F.col("id").eqNullSafe(F.col("keeper")))
