@@ -3,7 +3,8 @@
 Counts are kept in stripes. A prefix (a language, a word, several words) has
 one stripe: a counter of the words that follow it. Each task reads texts and
 sums the stripes of its stretch; the stripes of all tasks are then merged
-elementwise. One structure gives everything: an entry is how often a phrase
+elementwise. A second reading counts what follows two words, a third what
+follows three, each only where the phrases inside are frequent. One structure gives everything: an entry is how often a phrase
 occurs, the entry of its beginning is the prefix total, and the largest entry
 above it says whether a longer phrase explains it. Stripes are dealt to tasks
 by prefix and next word, so the stripe of a frequent prefix is spread as well.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnscope.llm.flags import bit_table, flagged
 from churnscope.llm.text import WordHasher, byte_mask, chunks_by_size, mix64
 from churnscope.sources.tables import read_table
 
@@ -33,8 +35,8 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase spans one
 IN_WORD = byte_mask(lambda b: b not in BREAKS + b" \t")
 IS_BREAK = byte_mask(lambda b: b in BREAKS)
-BYTES_AT_ONCE = 1 << 22
-BYTES_PER_TASK = 1 << 24  # of text whose stripes one task merges
+BYTES_AT_ONCE = 1 << 21
+BYTES_PER_TASK = 1 << 22  # of text whose stripes one task merges
 
 PACKED = ["prefixes", "nexts", "counts", "words"]
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -66,36 +68,42 @@ def summed(prefix: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.
     return order[starts], np.add.reduceat(count[order], starts) if len(starts) else count[:0]
 
 
-def stripes(hasher: WordHasher, texts: Sequence[bytes], languages: np.ndarray, longest: int):
-    """The summed stripes of some lower-cased texts: prefixes, next words, counts, and the spelling of the entries that are single words (these come first)."""
+def stripes(hasher: WordHasher, texts: Sequence[bytes], languages: np.ndarray, length: int, frequent: np.ndarray | None):
+    """The summed stripes of some lower-cased texts that hold phrases of ``length`` words: prefixes, next words, counts and spellings.
+
+    Those of two words come with the single words, which stand first and are
+    the only ones spelled. Longer phrases count where ``frequent``, a bit
+    table, has all that is one word shorter.
+    """
     words, first = hasher.hash(texts)
     joined = b"\n".join(texts) + b"\n"
     data = np.frombuffer(joined, dtype=np.uint8)
     edges = np.diff(IN_WORD[data], prepend=np.int8(0))
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    starts = np.flatnonzero(edges == 1)
     piece = np.cumsum(IS_BREAK[data], dtype=np.int32)[starts]
-    prefix = np.repeat(languages, np.diff(first))
-    at, count = summed(prefix, words, np.ones(len(words), dtype=np.int64))
-    spelled = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-    singles = prefix[at], words[at], count
-    prefixes, nexts = [], []
-    for k in range(1, longest):
-        prefix = extended(prefix[: len(words) - k + 1], words[k - 1 :])[: len(words) - k]
-        inside = piece[k:] == piece[: len(piece) - k]
-        prefixes.append(prefix[inside])
-        nexts.append(words[k:][inside])
-    if not prefixes:
-        return *singles, spelled
-    prefix, word = np.concatenate(prefixes), np.concatenate(nexts)
+    language = prefix = np.repeat(languages, np.diff(first))
+    for k in range(1, length):
+        prefix = extended(prefix[: len(words) - k + 1], words[k - 1 :])
+    inside = piece[length - 1 :] == piece[: max(len(piece) - length + 1, 0)]
+    if frequent is not None:
+        known = flagged(frequent, prefix)
+        inside &= known[:-1] & known[1:]
+    prefix, word = prefix[:-1][inside], words[length - 1 :][inside]
     at, count = summed(prefix, word, np.ones(len(word), dtype=np.int64))
-    return *(np.concatenate(x) for x in zip(singles, (prefix[at], word[at], count), strict=True)), spelled
+    if length > 2:
+        return prefix[at], word[at], count, []
+    one, ones = summed(language, words, np.ones(len(words), dtype=np.int64))
+    ends = np.flatnonzero(edges == -1)
+    spelled = [joined[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
+    pairs = (language[one], prefix[at]), (words[one], word[at]), (ones, count)
+    return *map(np.concatenate, pairs), spelled
 
 
-def packed_stripes(docs: DataFrame, text: Column, language: Column, tasks: int, longest: int) -> DataFrame:
-    """The stripes of every stretch of the input, cut by ``bucket``."""
+def packed_stripes(docs: DataFrame, text: Column, language: Column, tasks: int, length: int, frequent) -> DataFrame:
+    """The stripes of every stretch of the input, cut by ``bucket``. ``frequent`` is a broadcast bit table or None."""
 
     def run(batches):
-        hasher = WordHasher(IN_WORD)
+        hasher, known = WordHasher(IN_WORD), frequent and frequent.value
         for batch in batches:
             texts, owners = [], []
             for t, owner in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(0).to_pylist(), strict=True):
@@ -104,7 +112,7 @@ def packed_stripes(docs: DataFrame, text: Column, language: Column, tasks: int,
                 owners += [owner] * len(parts)
             owners = np.array(owners, dtype=np.int64).view(np.uint64)
             for a, b in chunks_by_size(texts, BYTES_AT_ONCE):
-                yield packed(*stripes(hasher, texts[a:b], owners[a:b], longest))
+                yield packed(*stripes(hasher, texts[a:b], owners[a:b], length, known))
 
     def packed(prefix, word, count, spelled):
         bucket = (extended(prefix, word) >> np.uint64(33)).astype(np.int64) % tasks
@@ -206,14 +214,20 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     and ``.,;:!?``, and no phrase spans one of the latter. Null texts are
     empty, a null language is ``und``. Repeated rows count each time. Ties
     go to the more frequent phrase, then to the first in byte order. Without a
-    frequent phrase there are no rows.
+    frequent phrase there are no rows. ``longest`` is at least 2.
     """
     spark = docs.sparkSession
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE))
     rows = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), F.col(text_col).cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
-    entries = merged_stripes(packed_stripes(rows, F.col("text"), F.col("language"), tasks, longest), min_count).checkpoint()
+    entries, frequent = None, None
+    for length in range(2, longest + 1):
+        packed = packed_stripes(rows, F.col("text"), F.col("language"), tasks, length, frequent)
+        found = merged_stripes(packed, min_count).checkpoint()
+        ids = found.where("word is null and next is not null").select("own")
+        frequent = spark.sparkContext.broadcast(bit_table(ids, ids.count())) if length < longest else None
+        entries = found if entries is None else entries.union(found)
     phrases = frequent_phrases(entries, longest).checkpoint()
 
     scored = weakest_cuts(phrases).withColumn("phrase", spelled(F.col("words"))).join(explained(phrases), ["language", "phrase"], "left")
