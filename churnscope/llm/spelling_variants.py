@@ -18,10 +18,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from churnscope.llm.flags import bit_table, flagged
 from churnscope.llm.text import ascii_lower, chunks_by_size, mix64, powers
 
 LEAST_LETTERS = 7
@@ -57,77 +58,105 @@ def prefix_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return points, mix64((total[1:] - np.repeat(total[starts], lengths)) * back), starts
 
 
-def trie_places(words: DataFrame) -> DataFrame:
-    """The nodes that each word passes from its first half on: ``side``, ``word``, ``depth``, ``node``, ``next`` (a code point, -1 at the end) and ``start``, which marks where the word's own walk begins."""
-    names = ["side", "word", "depth", "node", "next", "start"]
-
-    def places(side: int, words: list[str]):
-        points, hashes, begins = prefix_hashes([w[::-1] for w in words] if side else words)
-        lengths = np.diff(np.append(begins, len(points)))
-        # The lowest start of any word that may lie one edit away.
-        first = (lengths - 1) // 2 if side == 0 else lengths - 1 - (lengths - 1) // 2
-        own = lengths // 2 if side == 0 else lengths - lengths // 2
-        count = lengths - first + 1
-        owner = np.repeat(np.arange(len(words)), count)
-        depth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
-        at = begins[owner] + depth
-        following = np.where(depth < lengths[owner], np.append(points, 0)[at].astype(np.int64), -1)
-        node = hashes[at - 1] + np.uint64(side)
-        columns = [pa.array(np.full(len(depth), side)), pa.array(words).take(pa.array(owner)), pa.array(depth), pa.array(node.view(np.int64)), pa.array(following), pa.array(depth == own[owner])]
-        return pa.record_batch(columns, names)
+def walked_prefixes(side: int, words: list[str]):
+    """Every prefix of each word that a walk can reach: its word's number, its length and node, the letter behind it (-1 at the end); and where each word's own walk starts.
+
+    On side 1 words are spelled backwards. Walks start at half of a word, so
+    the first prefixes count for nobody.
+    """
+    points, hashes, begins = prefix_hashes([w[::-1] for w in words] if side else words)
+    lengths = np.diff(np.append(begins, len(points)))
+    halves = lambda n: n - n // 2 if side else n // 2
+    first = halves(lengths - 1)  # where words one letter shorter start
+    count = lengths - first + 1
+    owner = np.repeat(np.arange(len(words)), count)
+    depth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+    at = begins[owner] + depth
+    following = np.where(depth < lengths[owner], np.append(points, 0)[at].astype(np.int64), -1)
+    return owner, depth, (hashes[at - 1] + np.uint64(side)), following, depth == halves(lengths)[owner]
+
+
+def per_side(words: DataFrame, work, schema: str) -> DataFrame:
+    """``work(side, words)``, a record batch, for both tries and all words, about a megabyte at a time."""
 
     def run(batches):
         for batch in batches:
             found = batch.column(0).to_pylist()
             for a, b in chunks_by_size(found):
-                yield places(0, found[a:b])
-                yield places(1, found[a:b])
+                yield work(0, found[a:b])
+                yield work(1, found[a:b])
 
-    return words.select("word").mapInArrow(run, "side long, word string, depth long, node long, next long, start boolean")
+    return words.select("word").mapInArrow(run, schema)
 
 
-def spelled(side: Column, word: Column) -> Column:
-    return F.when(side == 0, word).otherwise(F.reverse(word))
+def trie_nodes(words: DataFrame) -> DataFrame:
+    """``node``: the prefixes where words start their walk, end or part."""
 
+    def work(side, words):
+        _, _, node, following, start = walked_prefixes(side, words)
+        return pa.record_batch([pa.array(node.view(np.int64)), pa.array(following), pa.array(start)], ["node", "next", "start"])
 
-def marked(number: Column) -> Column:
-    """A set of small numbers as the bits of a long; some share a bit."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(63)).cast("int"))
+    places = per_side(words, work, "node long, next long, start boolean")
+    nodes = places.groupBy("node").agg(F.min("next").alias("low"), F.max("next").alias("high"), F.max("start").alias("start"))
+    return nodes.where("start or low = -1 or low != high").select("node")
 
 
-def trie_edges(places: DataFrame) -> DataFrame:
+def trie_edges(words: DataFrame, nodes) -> DataFrame:
     """``node``, ``child``, ``label`` (what the edge spells), ``ends`` (the word that ends at the child), ``nexts`` and ``lengths``.
 
-    Nodes are those where words begin their walk, end or part. The last two
-    columns mark which letters can follow the child, and how many.
+    ``nodes`` is a broadcast bit table; a prefix that it holds by chance is one
+    more node and does no harm. The last two columns mark which letters can
+    follow the child, and how many.
     """
-    left = F.char_length("word") - F.col("depth")
-    nodes = places.groupBy("node").agg(
-        F.min("next").alias("low"), F.max("next").alias("high"), F.max("start").alias("start"), F.bit_or(marked(F.col("next"))).alias("nexts"), F.bit_or(marked(left)).alias("lengths")
-    )
-    nodes = nodes.where("start or low = -1 or low != high").select("node", "nexts", "lengths")
-    order = Window.partitionBy("side", "word").orderBy("depth")
-    lead = {to: F.lead(c).over(order) for to, c in (("child", "node"), ("then", "next"), ("end", "depth"), ("nexts", "nexts"), ("lengths", "lengths"))}
-    steps = places.join(nodes, "node").select("side", "word", "node", "depth", *[c.alias(name) for name, c in lead.items()]).where("child is not null")
-    label = F.substring(spelled(F.col("side"), F.col("word")), F.col("depth") + 1, F.col("end") - F.col("depth"))
-    ends = F.max(F.when(F.col("then") == -1, F.col("word"))).alias("ends")
-    return steps.groupBy("node", "child").agg(F.first(label).alias("label"), ends, F.first("nexts").alias("nexts"), F.first("lengths").alias("lengths"))
+    names = ["node", "child", "label", "ends", "nexts", "lengths"]
+
+    def work(side, words):
+        owner, depth, node, following, _ = (x[flagged(nodes.value, found[2])] for found in [walked_prefixes(side, words)] for x in found)
+        edge = np.flatnonzero(owner[1:] == owner[:-1])
+        oriented = [w[::-1] for w in words] if side else words
+        spans = list(zip(owner[edge].tolist(), depth[edge].tolist(), depth[edge + 1].tolist(), strict=True))
+        labels = [oriented[i][a:b] for i, a, b in spans]
+        ends = [words[i] if last else None for (i, _, _), last in zip(spans, (following[edge + 1] == -1).tolist(), strict=True)]
+        left = np.array([len(words[i]) - b for i, _, b in spans], dtype=np.int64)
+        marks = (np.int64(1) << (x % 63) for x in (following[edge + 1], left))
+        return pa.record_batch([pa.array(node[edge].view(np.int64)), pa.array(node[edge + 1].view(np.int64)), pa.array(labels, pa.string()), pa.array(ends, pa.string()), *map(pa.array, marks)], names)
+
+    edges = per_side(words, work, "node long, child long, label string, ends string, nexts long, lengths long")
+    return edges.groupBy("node", "child").agg(F.max("label").alias("label"), F.max("ends").alias("ends"), F.bit_or("nexts").alias("nexts"), F.bit_or("lengths").alias("lengths"))
+
+
+def walk_starts(words: DataFrame) -> DataFrame:
+    """The first states: ``word``, ``node``, ``rest`` and ``edits``."""
+
+    def work(side, words):
+        owner, depth, node, _, start = walked_prefixes(side, words)
+        spans = zip(owner[start].tolist(), depth[start].tolist(), strict=True)
+        rests = [(words[i][::-1] if side else words[i])[d:] for i, d in spans]
+        columns = [pa.array(words, pa.string()).take(pa.array(owner[start])), pa.array(node[start].view(np.int64)), pa.array(rests, pa.string()), pa.array(np.zeros(len(rests), np.int32))]
+        return pa.record_batch(columns, ["word", "node", "rest", "edits"])
+
+    return per_side(words, work, "word string, node long, rest string, edits int")
 
 
 def after_label(rest: Column, label: Column, edits: Column) -> Column:
-    """What can remain of ``rest`` behind an edge, and the edits by then: nothing changed, or else one letter replaced, missing or added."""
+    """What can remain of ``rest`` behind an edge, and the edits by then: nothing changed, or else a letter missing or replaced by a later one.
+
+    The other two edits are these, seen from the other word.
+    """
     size = F.char_length(label)
+    begin = lambda n: F.substring(rest, F.lit(1), n)
     outcome = lambda n, e: F.struct(F.substring(rest, n + 1, F.char_length(rest)).alias("rest"), e.alias("edits"))
-    near = [F.when((n <= F.char_length(rest)) & (F.levenshtein(F.substring(rest, F.lit(1), n), label, 1) == 1), outcome(n, F.lit(1))) for n in (size - 1, size, size + 1)]
-    return F.when(F.startswith(rest, label), F.array(outcome(size, edits))).when(edits == 0, F.array_compact(F.array(*near)))
+    one_edit = lambda n: (n <= F.char_length(rest)) & (F.levenshtein(begin(n), label, 1) == 1)
+    near = F.array(F.when(one_edit(size - 1), outcome(size - 1, F.lit(1))), F.when((begin(size) < label) & one_edit(size), outcome(size, F.lit(1))))
+    return F.when(F.startswith(rest, label), F.array(outcome(size, edits))).when(edits == 0, F.array_compact(near))
 
 
 def leads_on(rest: Column, edits: Column, nexts: Column, lengths: Column) -> Column:
     """Whether words below a node can still match: after an edit, the next letter and the length must."""
     size = F.char_length(rest)
-    has = lambda marks, number: marks.bitwiseAND(marked(number)) != 0
+    has = lambda marks, number: marks.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(63)).cast("int"))) != 0
     exact = has(lengths, size) & has(nexts, F.when(size == 0, F.lit(-1)).otherwise(F.ascii(rest)))
-    return F.when(edits == 1, exact).otherwise(has(lengths, size) | has(lengths, size + 1) | ((size > 0) & has(lengths, size - 1)))
+    return F.when(edits == 1, exact).otherwise(has(lengths, size) | has(lengths, size + 1))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -135,20 +164,22 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` holds distinct words of at least four letters.
     """
-    places = trie_places(words).checkpoint()
-    edges = trie_edges(places).checkpoint()
-    begun = spelled(F.col("side"), F.col("word"))
-    states = places.where("start").select("word", "node", F.substring(begun, F.col("depth") + 1, F.char_length("word")).alias("rest"), F.lit(0).alias("edits"))
-    found = []
+    spark = words.sparkSession
+    nodes = trie_nodes(words).checkpoint()
+    table = spark.sparkContext.broadcast(bit_table(nodes, nodes.count()))
+    # Kept by node, so that each level moves its states only.
+    edges = trie_edges(words, table).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node").persist(StorageLevel.DISK_ONLY)
+    states, found = walk_starts(words), []
     while True:
         moved = states.join(edges, "node").select("word", "child", "ends", "nexts", "lengths", F.explode(after_label(F.col("rest"), F.col("label"), F.col("edits"))).alias("now"))
         moved = moved.where(leads_on(F.col("now.rest"), F.col("now.edits"), F.col("nexts"), F.col("lengths")))
         moved = moved.select("word", F.col("child").alias("node"), "ends", "now.*").checkpoint()
-        one_edit = (F.col("edits") + F.char_length("rest") == 1) & F.col("ends").isNotNull()
-        found.append(moved.where(one_edit).select("word", F.col("ends").alias("near")))
-        states = moved.drop("ends")
+        found.append(moved.where("edits = 1 and rest = '' and ends is not null").select("word", F.col("ends").alias("near")))
+        states = moved.where("edits = 0 or rest != ''").drop("ends")
         if states.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
+            edges.unpersist()
+            pairs = reduce(DataFrame.union, found).distinct()
+            return pairs.select(F.inline(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
