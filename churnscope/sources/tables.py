@@ -15,6 +15,7 @@ REQUESTS = "scoring_requests"
 SCORES = "model_scores"
 RUNS = "model_runs"
 TERMS = "model_terms"
+TREES = "model_trees"
 
 # The raw customer export schema, in table order.
 CUSTOMER_SCHEMA = T.StructType(
@@ -84,5 +85,9 @@ def model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TERMS)
 
 
+def model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TREES)
+
+
 def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REQUESTS)
