@@ -12,8 +12,10 @@ evaluation operators.
 
 from __future__ import annotations
 
+import importlib
 import itertools
 import json
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +25,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
@@ -36,6 +39,7 @@ from churnscope.functions.columns import q
 from churnscope.functions.prefix import reused
 from churnscope.operators import evaluate as ev
 from churnscope.operators.clean import Imputer, OneHotEncoder, PolynomialExpander, RobustScaler, TextImputer
+from churnscope.operators.stages import StateModel
 
 FEATURES_COL = "features"
 WEIGHT_COL = "class_weight"
@@ -145,7 +149,27 @@ def make_classifier(family: str, params: dict, label: str, seed: int = 42, n_row
     raise ValueError(f"unknown model family {family!r}")
 
 
+def classifier_by_path(class_path: str, params: dict, label: str, seed: int = 42):
+    """Any ``pyspark.ml`` classifier by the path of its class, with parameters under their own names."""
+    module, _, name = class_path.rpartition(".")
+    found = getattr(importlib.import_module(module), name)(**params)
+    for param, value in (("featuresCol", FEATURES_COL), ("labelCol", label), ("weightCol", WEIGHT_COL), ("seed", seed)):
+        if found.hasParam(param) and param not in params:
+            found.set(found.getParam(param), value)
+    return found
+
+
+def fit_with_early_stop(rows: DataFrame, held_out: DataFrame, params: dict, label: str, seed: int = 42) -> GBTClassificationModel:
+    """Boosted trees that add rounds only as long as the loss on the held-out rows falls; ``n_estimators`` is the most."""
+    both = rows.withColumn("held_out", F.lit(False)).unionByName(held_out.withColumn("held_out", F.lit(True)))
+    trainer = make_classifier("boosted_trees", params, label, seed)
+    return trainer.setValidationIndicatorCol("held_out").setParams(validationTol=0.0).fit(both)
+
+
 def positive_probability(scored: DataFrame, out: str = "probability_1") -> DataFrame:
+    """Classifiers without probabilities have their raw score squeezed into 0 to 1."""
+    if "probability" not in scored.columns:
+        return scored.withColumn(out, 1 / (1 + F.exp(-vector_to_array(F.col("rawPrediction"))[1])))
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
 
 
@@ -184,6 +208,32 @@ def in_parallel(df: DataFrame, work: Callable, items: Sequence) -> list:
         return pool.map(inheritable_thread_target(df.sparkSession)(work), items, chunksize=1)
 
 
+@dataclass
+class Outcome:
+    """What became of one of several independent pieces of work: its result, or why it failed."""
+
+    result: object = None
+    error: str | None = None
+
+
+def attempted(df: DataFrame, work: Callable, items: Sequence) -> list[Outcome]:
+    """Like ``in_parallel``, but an item that fails ends alone: its remaining Spark jobs are cancelled, the others go on."""
+    context = df.sparkSession.sparkContext
+
+    def attempt(item) -> Outcome:
+        tag = f"attempt-{uuid.uuid4().hex}"
+        context.addJobTag(tag)
+        try:
+            return Outcome(work(item))
+        except Exception as e:  # whatever a user's class may raise
+            context.cancelJobsWithTag(tag)
+            return Outcome(error=next(iter(str(e).strip().splitlines()), "") or type(e).__name__)
+        finally:
+            context.removeJobTag(tag)
+
+    return in_parallel(df, attempt, items)
+
+
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Positive-class probability for every row, with the ``keep`` columns."""
     scored = positive_probability(model.transform(df))
@@ -293,6 +343,24 @@ def platt_average(score_col: str, calibrators: Sequence[tuple[float, float]]) ->
     return sum(terms[1:], terms[0]) / F.lit(float(len(terms)))
 
 
+class AveragedCalibration(StateModel):
+    """The last stage of a calibrated model: the mean output of the calibrators of all folds, and the decision at a threshold.
+
+    Adds ``calibrated`` and ``decision`` to the output of a classifier.
+    """
+
+    @classmethod
+    def of(cls, calibrators: Sequence[tuple[float, float]], threshold: float) -> AveragedCalibration:
+        stage = cls()
+        stage._set(spec="{}", state=json.dumps({"calibrators": [list(c) for c in calibrators], "threshold": threshold}))
+        return stage
+
+    def apply(self, df, spec, state):
+        mean = platt_average("_raw", state["calibrators"])
+        scored = positive_probability(df, "_raw").withColumn("calibrated", mean).drop("_raw")
+        return scored.withColumn("decision", (F.col("calibrated") >= state["threshold"]).cast("int"))
+
+
 def feature_importances(model: PipelineModel, names: Sequence[str]) -> list[tuple[str, float]]:
     """Tree importances, else absolute coefficients, else zeros; in feature order."""
     clf = model.stages[-1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
+from churnscope.functions.prefix import reused
 from churnscope.operators import features as FE
 from churnscope.operators import profile as P
 from churnscope.operators import split as SP
@@ -67,7 +67,7 @@ def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     out_dir = out_dir or new_output_dir(spark, "feature_job")
     raw = tables.customers(spark, data_dir, raw=True)
-    parts = tables.nan_to_null(SP.stratified_split(raw, PR.LABEL, seed, test=0.2, validation=None))
+    parts = reused(tables.nan_to_null(SP.stratified_split(raw, PR.LABEL, seed, test=0.2, validation=None)))
     rows = []
     for split in ("train", "test"):
         feats = engineer_features(parts.where(F.col("split") == split).drop("split"))
@@ -78,9 +78,6 @@ def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.createDataFrame(rows, "split string, rows bigint, columns int")
 
 
-
-
-
 def preprocess_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = PR.DEFAULT_SEED) -> DataFrame:
     """Config workflow step one: require the label, split 80/20 stratified, fit cleaning on the
     training rows (median fill, configured caps, one-hot levels, standard scaling), apply it to
@@ -95,7 +92,7 @@ def preprocess_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     raw = tables.customers(spark, data_dir, raw=True)
     P.require_valid(raw, [PR.ID, PR.LABEL])
     out_dir = out_dir or new_output_dir(spark, "preprocess_job")
-    parts = tables.nan_to_null(SP.stratified_split(raw, PR.LABEL, seed, test=0.2, validation=None))
+    parts = reused(tables.nan_to_null(SP.stratified_split(raw, PR.LABEL, seed, test=0.2, validation=None)))
     train = parts.where(F.col("split") == "train")
     pipe = Pipeline(stages=[
         C.Imputer(PR.INCOMPLETE, strategy="median"),
