@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnscope.llm.text import chunks_by_size
 from churnscope.sources.tables import read_table
@@ -21,9 +22,8 @@ from churnscope.sources.tables import read_table
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)  # n-gram lengths
 BUCKETS = 1 << 16
-SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 1000
-SAMPLE_CHARS = 4000  # of each sampled text, from its middle, for fitting only
+SAMPLE_PER_LANGUAGE = 1000  # documents to fit on
+SCORES_AT_ONCE = 1 << 21  # characters times languages; longer texts are summed in parts
 HELD_OUT = 2  # remainder of crc32(id) modulo 4
 
 
@@ -56,22 +56,20 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability; ``und`` and 0 for a text without a letter."""
-        names, scores = [], np.zeros(len(texts))
         plain = [t or "" for t in texts]
-        for a, b in chunks_by_size(plain, 1 << 19):
-            rows, first = ngram_buckets(plain[a:b])
-            total = np.tile(self.prior, (b - a, 1))
+        size = max(SCORES_AT_ONCE // len(self.languages), 1 << 10)
+        parts = [(i, t[a : a + size]) for i, t in enumerate(plain) for a in range(0, len(t) or 1, size)]
+        total = np.tile(self.prior, (len(texts), 1))
+        for a, b in chunks_by_size([p for _, p in parts], size):
+            rows, first = ngram_buckets([p for _, p in parts[a:b]])
             for row in rows:
-                # A text starts at its first character and every text holds its line break, so no stretch is empty.
-                total += np.add.reduceat(self.log_prob[row], first[:-1], axis=0)
-            total -= total.max(axis=1, keepdims=True)
-            chance = np.exp(total)
-            best = chance.argmax(axis=1)
-            for i, t in enumerate(plain[a:b]):
-                known = any(map(str.isalpha, t))
-                names.append(self.languages[best[i]] if known else UNKNOWN)
-                scores[a + i] = chance[i, best[i]] / chance[i].sum() if known else 0
-        return names, scores
+                # A part starts at its first character and every part holds its line break, so no stretch is empty.
+                np.add.at(total, [i for i, _ in parts[a:b]], np.add.reduceat(self.log_prob[row], first[:-1], axis=0))
+        chance = np.exp(total - total.max(axis=1, keepdims=True))
+        best = chance.argmax(axis=1)
+        known = np.fromiter((any(map(str.isalpha, t)) for t in plain), dtype=bool, count=len(plain))
+        names = [self.languages[k] if letters else UNKNOWN for k, letters in zip(best, known, strict=True)]
+        return names, np.where(known, chance.max(axis=1) / chance.sum(axis=1), 0)
 
 
 def fit_language_model(texts: Sequence[str], languages: Sequence[str]) -> LanguageModel:
@@ -86,22 +84,15 @@ def fit_language_model(texts: Sequence[str], languages: Sequence[str]) -> Langua
 
 
 def language_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """Texts and languages to fit on: at most ``per_language`` of each of the ``MAX_LANGUAGES`` most frequent languages.
+    """Whole texts and languages to fit on: at most ``per_language`` documents of each language.
 
     Documents are chosen by a hash of their id, so the sample is the same in
     every run; held-out documents and rows without a text or language never count.
     """
     usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & ~is_held_out(id_col)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    wanted = [(F.col("lang") == r["lang"]) & (chance < 1.5 * per_language / r["count"]) for r in sizes]
-    if not wanted:
-        return [], []
-    chosen = wanted[0]
-    for w in wanted[1:]:
-        chosen = chosen | w
-    middle = F.greatest(F.floor((F.char_length("text") - SAMPLE_CHARS) / 2), F.lit(0)).cast("int") + 1
-    rows = usable.where(chosen).select("lang", F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("text")).collect()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = usable.select("id", "lang").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    rows = usable.join(chosen, ["id", "lang"], "left_semi").select("lang", "text").collect()
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 

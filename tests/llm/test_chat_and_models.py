@@ -76,3 +76,11 @@ def test_toxicity_learns_languages_from_whole_texts(monkeypatch):
 def test_toxicity_without_labels():
     scores = toxicity.fit_toxicity([], [], []).score(["a", None])
     assert scores == pytest.approx(scores[0], abs=0.01) and scores[0] < toxicity.THRESHOLD
+
+
+def test_long_texts_are_summed_in_parts(monkeypatch):
+    model = language_id.fit_language_model(["the cat and the dog"] * 3 + ["le chat et le chien"] * 3, ["en"] * 3 + ["fr"] * 3)
+    text = "le chat et le chien " * 5000  # made up
+    whole = model.predict([text, "the dog", None])
+    monkeypatch.setattr(language_id, "SCORES_AT_ONCE", 5000)
+    assert whole[0] == model.predict([text, "the dog", None])[0] == ["fr", "en", "und"]
