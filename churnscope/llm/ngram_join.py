@@ -15,7 +15,7 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
    still holds several components, blocks of its members are compared inside
    tasks, and only the links that join components come out.
 4. Most candidates share too little of their prefixes to link; the others are
-   verified on the whole sets.
+   verified on the whole sets, unless other links connect them already.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import connected_components
+from churnscope.llm.flags import bit_table, flagged
 from churnscope.llm.text import NOT_SPACE, WordHasher, chunks_by_size, mix64
 from churnscope.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 75
 LONG_LIST = 64  # a token in at least so many sets counts as frequent
-FLAG_BITS = 1 << 26  # size of the table of frequent tokens: 8 MB whatever the input
 TOKENS_AT_ONCE = 1 << 22
 POSTINGS_PER_TASK = 1 << 20
 BLOCK = 1024  # sets with a common frequent token that are compared at once
@@ -110,30 +110,15 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def frequent_tokens(counts: DataFrame, postings: int) -> tuple[np.ndarray, float]:
-    """A fixed-size bit table of frequent tokens, and how many other sets a scanned posting meets on average.
+    """A bit table of frequent tokens, and how many other sets a scanned posting meets on average.
 
     The table only orders tokens, so two tokens that share a bit do no harm.
-    When more tokens are frequent than the table can tell apart, the least
-    frequent of them are treated as rare. ``postings`` is the sum of all set
-    sizes.
+    ``postings`` is the sum of all set sizes.
     """
     total = counts.groupBy("token").agg(F.sum("n").alias("n"))
-    levels = total.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count("*").alias("tokens"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("met"))
-    room, least, met = FLAG_BITS // 8, float("inf"), 0
-    for r in sorted(levels.collect(), key=lambda r: -r["level"]):  # one row per power of two
-        room -= r["tokens"]
-        if 2 ** r["level"] >= LONG_LIST and room >= 0:
-            least = 2 ** r["level"]
-        else:
-            met += r["met"] - r["n"]
-    bit = F.pmod("token", F.lit(FLAG_BITS)) + 1
-    flags = np.zeros(FLAG_BITS // 8, dtype=np.uint8)
-    if least < float("inf"):
-        blocks = total.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        for r in blocks.toLocalIterator():  # FLAG_BITS / 32768 rows at most
-            bits = np.frombuffer(r["bits"], dtype=np.uint8)
-            flags[(r["block"] - 1) * len(bits) : r["block"] * len(bits)] = bits
-    return flags, met / max(postings, 1)
+    often = F.col("n") >= LONG_LIST
+    met, frequent = total.agg(F.sum(F.when(~often, F.col("n") * (F.col("n") - 1))), F.count_if(often)).first()
+    return bit_table(total.where(often).select("token"), frequent), (met or 0) / max(postings, 1)
 
 
 def size_boundary(met: float, percent: int = PERCENT) -> int:
@@ -178,8 +163,7 @@ def postings(docs: DataFrame, flags, boundary: int, tasks: int, id_col: str, tex
                 if n < 3 or (key := set_key(s)) in seen:
                     continue  # sets of one or two tokens link with equal sets only
                 seen.add(key)
-                place = s % np.uint64(FLAG_BITS)
-                often = (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                often = flagged(table, s)
                 rare = s[~often]
                 first = np.concatenate([rare, s[often]])[: n - need + 2]
                 hot = np.arange(len(first)) >= len(rare)
@@ -317,8 +301,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def tokens_of(nodes):
         return token_arrays(docs, named.join(nodes.distinct(), "node", "left_semi"), id_col, text_col, width)
 
+    def links_among(pairs):
+        return verified(pairs, tokens_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), percent).checkpoint()
+
+    # Whole sets are large. So each set is compared with one other first, and then only with those of other components.
     pairs = near.union(list_heads(entries)).distinct().checkpoint()
-    links = verified(pairs, tokens_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), percent).checkpoint()
+    links = links_among(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = links.union(links_among(between_components(pairs, connected_components(links)).checkpoint()))
     blocks = unsettled_blocks(entries, connected_components(links)).checkpoint()
     links = links.union(links_between_components(blocks, tokens_of(blocks.select("node")), percent))
     joined = connected_components(links)
@@ -329,6 +318,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ends aren't connected yet."""
+    ends = [components.toDF(c, f"of_{c}") for c in ("a", "b")]
+    placed = pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
+    return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def list_heads(entries: DataFrame) -> DataFrame:
     """Each set in a list of a frequent token with one other: the one that heads most of its lists."""
     heads = entries.groupBy("token").agg(F.min("a").alias("head"))
