@@ -122,6 +122,7 @@ def trie_edges(words: DataFrame, nodes) -> DataFrame:
         return pa.record_batch([pa.array(node[edge].view(np.int64)), pa.array(node[edge + 1].view(np.int64)), pa.array(labels, pa.string()), pa.array(ends, pa.string()), *map(pa.array, marks)], names)
 
     edges = per_side(words, work, "node long, child long, label string, ends string, nexts long, lengths long")
+    edges = edges.repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     return edges.groupBy("node", "child").agg(F.max("label").alias("label"), F.max("ends").alias("ends"), F.bit_or("nexts").alias("nexts"), F.bit_or("lengths").alias("lengths"))
 
 
@@ -167,8 +168,7 @@ def near_words(words: DataFrame) -> DataFrame:
     spark = words.sparkSession
     nodes = trie_nodes(words).checkpoint()
     table = spark.sparkContext.broadcast(bit_table(nodes, nodes.count()))
-    # Kept by node, so that each level moves its states only.
-    edges = trie_edges(words, table).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node").persist(StorageLevel.DISK_ONLY)
+    edges = trie_edges(words, table).persist(StorageLevel.DISK_ONLY)  # kept by node, so that each level moves its states only
     states, found = walk_starts(words), []
     while True:
         moved = states.join(edges, "node").select("word", "child", "ends", "nexts", "lengths", F.explode(after_label(F.col("rest"), F.col("label"), F.col("edits"))).alias("now"))
