@@ -30,12 +30,19 @@ def stream_source(path: str) -> str:
     return path
 
 
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def request_files(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source(source))
 
 
 def append(df: DataFrame, out_dir: str, name: str, *partition_by: str, available_now: bool = True):
-    """Start appending a stream to the table ``name``; progress is kept in a checkpoint beside it."""
+    """Start appending a stream to the table ``name``; progress is kept in a checkpoint beside it.
+
+    State that only grows, such as the ids of all requests seen, lies in RocksDB on local disks, not on the heap.
+    """
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     w = df.writeStream.format("parquet").option("path", f"{out_dir}/{name}").partitionBy(*partition_by).option(
         "checkpointLocation", f"{out_dir}/_checkpoints/{name}"
     ).outputMode("append")
