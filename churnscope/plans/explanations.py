@@ -27,9 +27,10 @@ def tree_shap_values(spark: SparkSession, data_dir: str, run_id: int | None = No
 
 
 def value_group(feature: str, median: float | None, is_text: bool):
-    """A text's own value, or whether a number is up to the median; ``null`` if missing."""
-    value = q(feature) if is_text else F.when(clean_double(q(feature)) <= F.lit(median), "low").when(clean_double(q(feature)).isNotNull(), "high")
-    return F.coalesce(value, F.lit("null"))
+    """A text's own value, or whether a number is up to the median; null if missing."""
+    if is_text:
+        return q(feature)
+    return F.when(clean_double(q(feature)) <= F.lit(median), "low").when(clean_double(q(feature)).isNotNull(), "high")
 
 
 def churn_drivers(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:

@@ -113,5 +113,5 @@ def test_drivers_balance_out(spark, sf0001, tmp_path):
         assert sum(r["rows"] * r["mean_contribution"] for r in groups.values()) == pytest.approx(0, abs=1e-6 * n)
         assert all(r["mean_abs"] >= abs(r["mean_contribution"]) - 1e-12 for r in groups.values())
     assert len({r["feature"] for r in report}) == 18
-    missing = next(r for r in report if (r["feature"], r["value_group"]) == ("Tenure", "null"))
+    missing = next(r for r in report if (r["feature"], r["value_group"]) == ("Tenure", None))
     assert missing["rows"] == customers.where("Tenure IS NULL").count()
