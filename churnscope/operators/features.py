@@ -9,17 +9,22 @@ with a small per-key table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import clean_double, clipped_sqrt, flag, log1p_safe, null_safe_product, q, safe_ratio
+from churnscope.functions.columns import clean_double, clipped_sqrt, is_numeric_type, log1p_safe, null_safe_product, q, safe_ratio
 from churnscope.functions.prefix import ordered_prefix
 from churnscope.functions.stats import column_stats, exact_quantiles, long_values, value_counts
 from churnscope.operators.stages import SpecEstimator, StateModel
 
+MAX_GROUPS = 10_000
+RANK_STRETCHES = 500
+
 # ---------------------------------------------------------------- arithmetic
 
 
@@ -102,6 +107,46 @@ def attach_group_stats(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     return out
 
 
+class GroupStatsModel(StateModel):
+    def apply(self, df, spec, state):
+        cols = {}
+        for key, groups in state.items():
+            text = group_text(df, key)
+            for name, values in groups["values"].items():
+                found = [(F.lit(g), F.lit(v)) for g, v in zip(groups["groups"], values, strict=True) if v is not None]
+                known = F.create_map(*[x for pair in found for x in pair]) if found else None
+                cols[name] = F.lit(None).cast("double") if known is None else F.try_element_at(known, text)
+        return df.withColumns(cols)
+
+
+def group_text(df: DataFrame, key: str) -> Column:
+    """A group's value as text, the same for whole numbers of every type."""
+    return (q(key).cast("double") if is_numeric_type(df.schema[key].dataType) else q(key)).cast("string")
+
+
+class GroupStats(SpecEstimator):
+    """Statistics of groups, learned once and attached to later rows; a null or unknown group gives NULL.
+
+    For keys of up to ``MAX_GROUPS`` values, as the statistics are part of the
+    model. ``attach_group_stats`` joins those of larger keys.
+    """
+
+    model_class = GroupStatsModel
+
+    def __init__(self, stats: Sequence[GroupStat] = ()):
+        super().__init__(stats=[asdict(s) for s in stats])
+
+    def learn(self, df):
+        state = {}
+        for key, table in group_stat_tables(df, [GroupStat(**s) for s in self.get_spec()["stats"]]).items():
+            names = [c for c in table.columns if c != key]
+            rows = table.select(group_text(table, key).alias("_group"), *names).limit(MAX_GROUPS + 1).collect()
+            if len(rows) > MAX_GROUPS:
+                raise ValueError(f"{key} has more than {MAX_GROUPS} values; join its statistics with attach_group_stats")
+            state[key] = {"groups": [r["_group"] for r in rows], "values": {n: [r[n] for r in rows] for n in names}}
+        return state
+
+
 def declared_features(df: DataFrame, declared: Sequence[Arithmetic | GroupStat]) -> DataFrame:
     """Add features in the order of their declarations, so that later ones can use earlier ones."""
     for d in declared:
@@ -249,3 +294,44 @@ def percentile_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         t = ranks.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("pct").alias(f"{c}_percentile_rank"))
         out = out.withColumn(f"_v_{c}", clean_double(q(c))).join(t, f"_v_{c}", "left").drop(f"_v_{c}")
     return out
+
+
+class PercentileRankModel(StateModel):
+    def apply(self, df, spec, state):
+        for c, knots in state.items():
+            name = f"{c}_percentile_rank"
+            if not knots:
+                df = df.withColumn(name, F.lit(None).cast("double"))
+                continue
+            values, ranks = zip(*knots, strict=True)
+            numbers = lambda xs: F.expr(f"array({', '.join(f'{x!r}D' for x in xs)})")
+            value = clean_double(q(c))
+            cut = Bucketizer(splits=[-math.inf, *values, math.inf], inputCol="_value", outputCol="_place", handleInvalid="keep")
+            df = cut.transform(df.withColumn("_value", F.coalesce(value, F.lit(math.nan))))
+            # Place p lies from knot p - 1 to knot p; the first and last places are open ends.
+            at = F.col("_place").cast("int")
+            low, high = F.get(numbers(values), at - 1), F.get(numbers(values), at)
+            below, above = F.get(numbers(ranks), at - 1), F.get(numbers(ranks), at)
+            between = below + (above - below) * (value - low) / (high - low)
+            rank = F.when(at == 0, 0.0).when(value == low, below).when(at == len(values), 1.0).otherwise(between)
+            df = df.withColumn(name, F.when(value.isNotNull(), rank)).drop("_value", "_place")
+        return df
+
+
+class PercentileRanks(SpecEstimator):
+    """The percentile rank that a value has among the rows of the fit; missing stays null.
+
+    The model keeps the ends of 500 equal stretches of ranks a column and draws
+    straight lines between them, so it is at most 0.002 off.
+    """
+
+    model_class = PercentileRankModel
+
+    def __init__(self, cols: Sequence[str] = ()):
+        super().__init__(cols=list(cols))
+
+    def learn(self, df):
+        cols = self.get_spec()["cols"]
+        point = F.struct("value", "pct")
+        ends = rank_tables(df, cols).groupBy("column_name", F.floor(F.col("pct") * RANK_STRETCHES)).agg(F.min(point).alias("a"), F.max(point).alias("b")).collect()
+        return {c: sorted({tuple(p) for r in ends if r["column_name"] == c for p in (r["a"], r["b"])}) for c in cols}

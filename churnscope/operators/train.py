@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.columns import q
 from churnscope.functions.prefix import reused
 from churnscope.operators import evaluate as ev
-from churnscope.operators.clean import Imputer, OneHotEncoder, PolynomialExpander, RobustScaler, TextImputer
+from churnscope.operators.clean import Imputer, OneHotEncoder, PolynomialExpander, RobustScaler, StandardScaler, TextImputer
 from churnscope.operators.stages import StateModel
 
 FEATURES_COL = "features"
@@ -70,12 +70,14 @@ class Prepared:
 
 def fit_preprocessing(train: DataFrame, numeric: Sequence[str], text: Sequence[str], numeric_fill: str = "median",
                       robust: bool = False, degree: int = 1, drop_first: bool = True,
-                      keep: Collection[str] | None = None) -> Prepared:
-    """Fit fill values, optional robust scaling and degree expansion, and one-hot levels on ``train``.
+                      keep: Collection[str] | None = None, standard: bool = False) -> Prepared:
+    """Fit fill values, optional standard or robust scaling and degree expansion, and one-hot levels on ``train``.
 
     ``keep`` names the encoded features to use; all of them unless given.
     """
     stages = [Imputer(numeric, strategy=numeric_fill), TextImputer(text)]
+    if standard:
+        stages.append(StandardScaler(numeric))
     if robust:
         stages.append(RobustScaler(numeric))
     if degree >= 2:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.prefix import reused
-from churnscope.operators import features as FE
 from churnscope.operators import profile as P
 from churnscope.operators import split as SP
 from churnscope.plans import customers as CU
 from churnscope.plans import presets as PR
+from churnscope.plans.feature_set import feature_pipeline
 from churnscope.session import new_output_dir
 from churnscope.sources import tables
 
@@ -37,45 +37,19 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 
-def engineer_features(df: DataFrame) -> DataFrame:
-    """The shipped feature preset in dependency order, then missing numeric values filled with 0.
-
-    Statistics (group means, score ranges, ranks, z-scores) are computed on
-    the frame given, as the shipped feature job does per split.
-    """
-    out = FE.arithmetic_features(df, PR.ARITHMETIC)
-    out = FE.attach_group_stats(out, FE.group_stat_tables(df, PR.GROUP_MEANS))
-    out = FE.interaction_features(out, PR.INTERACTIONS)
-    out = out.withColumns(
-        {
-            "customer_lifecycle_stage": CU.lifecycle_expr().cast("int"),
-            "value_tier": CU.value_tier_expr().cast("int"),
-            **{n: e.cast("int") for n, e in CU.risk_flag_exprs().items()},
-        }
-    )
-    out = FE.MinMaxScores(PR.BEHAVIOUR_SCORES).fit(out).transform(out)
-    out = FE.column_powers(out, PR.POWERS)
-    out = FE.percentile_ranks(out, PR.PERCENTILE_RANK_COLUMNS)
-    out = FE.ZScores(PR.ZSCORE_COLUMNS).fit(out).transform(out)
-    return out.na.fill(0)
-
-
 def feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = PR.DEFAULT_SEED) -> DataFrame:
-    """Split 80/20 stratified, derive the feature preset on each split and write both.
+    """Split 80/20 stratified, learn the feature set from the training rows, and write both splits and the fitted features.
 
     Returns rows and column count per written split.
     """
     out_dir = out_dir or new_output_dir(spark, "feature_job")
     raw = tables.customers(spark, data_dir, raw=True)
     parts = reused(tables.nan_to_null(SP.stratified_split(raw, PR.LABEL, seed, test=0.2, validation=None)))
-    rows = []
-    for split in ("train", "test"):
-        feats = engineer_features(parts.where(F.col("split") == split).drop("split"))
-        path = f"{out_dir}/{split}"
-        feats.write.mode("overwrite").parquet(path)
-        back = spark.read.parquet(path)
-        rows.append((split, back.count(), len(back.columns)))
-    return spark.createDataFrame(rows, "split string, rows bigint, columns int")
+    model = feature_pipeline().fit(parts.where("split = 'train'"))
+    model.write().overwrite().save(f"{out_dir}/fitted")
+    model.transform(parts).write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/splits")
+    back = spark.read.parquet(f"{out_dir}/splits")
+    return back.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.lit(len(back.columns) - 1).alias("columns"))
 
 
 def preprocess_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = PR.DEFAULT_SEED) -> DataFrame:
