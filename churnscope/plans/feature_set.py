@@ -44,8 +44,3 @@ def feature_pipeline(first: Sequence = ()) -> Pipeline:
         RowFeatures(),  # after all that is learned, which reads raw columns only
         MissingAsZero(),
     ])
-
-
-def feature_names(columns: Sequence[str]) -> list[str]:
-    """The numeric features, raw and derived, among the columns of a transformed table."""
-    return [c for c in columns if c not in (PR.ID, PR.LABEL, "split", "fold", *PR.TEXT_FEATURES)]
