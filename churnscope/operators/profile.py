@@ -13,12 +13,13 @@ import logging
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.columns import clean_double, is_numeric_type, missing, q
-from churnscope.functions.correlation import defined
 from churnscope.functions.order import repeat_rows
 from churnscope.functions.prefix import ordered_prefix, reused
 from churnscope.functions.stats import column_stats, exact_quantiles, long_values, value_counts
@@ -315,59 +316,62 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200) -> Data
 # ---------------------------------------------------------------- rank correlation
 
 
-def average_ranks(values: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Average rank of each distinct value within its group (ties share the mean rank)."""
-    keys = list(keys)
-    counts = values.groupBy(*keys, value).agg(F.sum(weight).alias("w"))
-    pre = ordered_prefix(counts, keys, [value], ["w"])
-    return pre.select(*keys, value, (F.col("w_before") + (F.col("w") + 1) / 2.0).alias("rank"))
-
-
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman's rho for every ordered pair over the rows where both are present.
 
-    Each unordered pair is ranked on its own complete rows, as pairwise
-    deletion requires. Rows are first collapsed to distinct value pairs with
-    a multiplicity, so discrete columns cost little.
+    A value's rank depends on the other column only through the rows that
+    column lacks. So each column is ranked once, on its distinct values, with
+    one count for all its rows and one for each column that has nulls. The
+    ranks go back to the rows, whose products are then summed.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    structs = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), clean_double(q(a)).alias("xa"), clean_double(q(b)).alias("xb"))
-        for a, b in pairs
-    ]
-    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*").where(
-        F.col("xa").isNotNull() & F.col("xb").isNotNull()
-    )
-    dist = reused(long.groupBy("col_a", "col_b", "xa", "xb").agg(F.count(F.lit(1)).alias("m")))
-    ra = average_ranks(dist, ["col_a", "col_b"], "xa", "m").withColumnRenamed("rank", "ra")
-    rb = average_ranks(dist, ["col_a", "col_b"], "xb", "m").withColumnRenamed("rank", "rb")
-    ranked = dist.join(ra, ["col_a", "col_b", "xa"]).join(rb, ["col_a", "col_b", "xb"])
-    sizes = dist.groupBy("col_a", "col_b").agg(F.sum("m").alias("n"))
-    ranked = ranked.join(sizes, ["col_a", "col_b"])
-    mid = (F.col("n") + 1) / 2.0
-    ca, cb = F.col("ra") - mid, F.col("rb") - mid
-    agg = ranked.groupBy("col_a", "col_b").agg(
-        F.first("n").alias("n"),
-        F.sum(F.col("m") * ca * cb).alias("sab"),
-        F.sum(F.col("m") * ca * ca).alias("saa"),
-        F.sum(F.col("m") * cb * cb).alias("sbb"),
-    )
-    rho = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0), F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb")))
-    upper = agg.select("col_a", "col_b", defined(rho).alias("rho"), F.col("n").cast("long"))
-    lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "rho", "n")
-    # Diagonal: rho is 1 when the column has at least two rows and is not constant.
-    st = column_stats(df, cols)
-    diag = st.select(
-        F.col("column_name").alias("col_a"), F.col("column_name").alias("col_b"),
-        F.when((F.col("n") >= 2) & (F.col("max") > F.col("min")), F.lit(1.0)).alias("rho"),
-        F.col("n").cast("long"),
-    )
-    full = upper.unionByName(lower).unionByName(diag)
-    # Pairs with no complete row at all still get a row.
-    names = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    out = names.join(full, ["col_a", "col_b"], "left")
-    return out.select("col_a", "col_b", "rho", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    rows = reused(df.select(F.monotonically_increasing_id().alias("row"), F.array(*[clean_double(q(c)) for c in cols]).alias("v")))
+    present = [F.get("v", F.lit(i)).isNotNull() for i in range(len(cols))]
+    counts = rows.agg(F.count(F.lit(1)), *[F.count_if(p) for p in present]).first()
+    gaps = [i for i in range(len(cols)) if counts[i + 1] < counts[0]]
+    slots = [gaps.index(i) + 1 if i in gaps else 0 for i in range(len(cols))]  # 0: no rows are lost to this column
+
+    weights = [f"w{k}" for k in range(len(gaps) + 1)]
+    flags = [F.lit(1), *[present[i].cast("int") for i in gaps]]
+    values = rows.select(*[f.alias(w) for f, w in zip(flags, weights, strict=True)], F.posexplode("v").alias("c", "x")).where("x is not null")
+    distinct = reused(values.groupBy("c", "x").agg(*[F.sum(w).alias(w) for w in weights]))
+    sizes = distinct.groupBy("c").agg(*[F.sum(w).alias(f"n_{w}") for w in weights])
+    # Ranks count from their mean, so that sums of products keep their digits.
+    centred = [(F.col(f"{w}_before") + F.col(w) / 2 - F.col(f"n_{w}") / 2).alias(f"r_{w}") for w in weights]
+    ranks = reused(ordered_prefix(distinct, ["c"], ["x"], weights, computed=True).join(sizes, "c").select("c", "x", *weights, *centred))
+
+    spread = ranks.groupBy("c").agg(F.array(*[F.struct(F.sum(w).alias("n"), F.sum(F.col(w) * F.pow(f"r_{w}", F.lit(2))).alias("ss")) for w in weights]).alias("s"))
+    spread = spread.select("c", F.posexplode("s").alias("slot", "s")).select("c", "slot", "s.*")
+    ranked = rows.select("row", F.posexplode("v").alias("c", "x")).join(ranks.select("c", "x", F.array(*[f"r_{w}" for w in weights]).alias("r")), ["c", "x"])
+    products = ranked.groupBy("row").agg(F.collect_list("c").alias("c"), F.flatten(F.collect_list("r")).alias("r")).select("c", "r")
+    products = products.mapInArrow(_rank_products(slots), "a int, b int, sab double").groupBy("a", "b").agg(F.sum("sab").alias("sab"))
+
+    names = [(x, y, a, b, slots[a], slots[b]) for a, x in enumerate(cols) for b, y in enumerate(cols)]
+    out = df.sparkSession.createDataFrame(names, "col_a string, col_b string, a int, b int, slot_a int, slot_b int")
+    out = out.join(spread.toDF("a", "slot_b", "n", "saa"), ["a", "slot_b"], "left").join(spread.toDF("b", "slot_a", "_n", "sbb"), ["b", "slot_a"], "left")
+    out = out.join(products, ["a", "b"], "left")
+    rho = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.col("sab") / F.sqrt("saa") / F.sqrt("sbb"))
+    return out.select("col_a", "col_b", F.when((F.col("saa") > 0) & (F.col("sbb") > 0), rho).alias("rho"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
+def _rank_products(slots: Sequence[int]):
+    """Per pair of columns, the sum over rows of the product of their ranks, each taken where the other is present."""
+    slots = np.array(slots, dtype=np.int64)
+    width = int(slots.max(initial=0)) + 1
+
+    def run(batches):
+        total = np.zeros((len(slots), len(slots)))
+        for batch in batches:
+            cols, ranks = batch.column(0), batch.column(1)
+            at = np.repeat(np.arange(len(cols)), cols.value_lengths().to_numpy())
+            x = np.zeros((len(cols), len(slots), width))  # a missing value adds nothing
+            x[at, cols.flatten().to_numpy()] = ranks.flatten().to_numpy().reshape(-1, width)
+            for a, slot in enumerate(slots):
+                total[a] += np.einsum("nb,nb->b", x[:, a, slots], x[:, :, slot])
+        a, b = np.indices(total.shape, dtype=np.int32)
+        yield pa.record_batch([pa.array(a.ravel()), pa.array(b.ravel()), pa.array(total.ravel())], ["a", "b", "sab"])
+
+    return run
 
 
 def warn_absent(names: Sequence[str], df: DataFrame) -> list[str]:
