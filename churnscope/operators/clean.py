@@ -23,6 +23,7 @@ from churnscope.operators.stages import SpecEstimator, StateModel
 log = logging.getLogger(__name__)
 
 LOW_Q, HIGH_Q = 0.01, 0.99
+MAX_LEVEL_COLUMNS = 10_000
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -226,7 +227,8 @@ class OneHotEncoder(SpecEstimator):
 
     ``drop_first`` drops the smallest level; ``max_levels`` keeps only the most
     frequent levels (ties by value), so rarer and unseen values encode as all
-    zeros. Null encodes as all zeros.
+    zeros. Null encodes as all zeros. More than ``MAX_LEVEL_COLUMNS`` levels
+    raise an error; ``wide.SparseOneHotEncoder`` takes any number.
     """
 
     model_class = OneHotModel
@@ -236,7 +238,9 @@ class OneHotEncoder(SpecEstimator):
 
     def learn(self, df):
         spec = self.get_spec()
-        lv = level_table(df, spec["cols"], spec.get("max_levels")).collect()
+        lv = level_table(df, spec["cols"], spec.get("max_levels")).limit(MAX_LEVEL_COLUMNS + 1).collect()
+        if len(lv) > MAX_LEVEL_COLUMNS:
+            raise ValueError(f"more than {MAX_LEVEL_COLUMNS} levels in {spec['cols']}: set max_levels or use SparseOneHotEncoder")
         levels: dict[str, list[str]] = {c: [] for c in spec["cols"]}
         for r in lv:
             levels[r["column_name"]].append(r["level"])

@@ -7,13 +7,14 @@ report needs the raw values (duplicate detection compares NaN with NaN).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import clean_double, flag, q
 from churnscope.operators import clean as C
 from churnscope.operators import features as FE
 from churnscope.operators import profile as P
+from churnscope.operators import wide as W
 from churnscope.plans import presets as PR
 from churnscope.session import new_output_dir
 from churnscope.sources import tables
@@ -175,6 +176,13 @@ def one_hot(spark: SparkSession, data_dir: str, drop_first: bool = True) -> Data
     return C.OneHotEncoder(PR.TEXT_FEATURES, drop_first=drop_first).fit(df).transform(df)
 
 
+def sparse_one_hot(spark: SparkSession, data_dir: str, levels_dir: str | None = None) -> DataFrame:
+    """Customers with every text column as a sparse vector of its levels; the levels are kept as a table."""
+    df = _customers(spark, data_dir)
+    encoder = W.SparseOneHotEncoder(PR.TEXT_FEATURES, levels_dir or new_output_dir(spark, "levels"))
+    return _with_id(encoder.fit(df).transform(df), PR.TEXT_FEATURES)
+
+
 def dedupe_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     df = tables.customers(spark, data_dir, raw=True).distinct()
     flagged = C.missing_flags(df, PR.INCOMPLETE)
@@ -202,9 +210,9 @@ AUDIT_SCHEMA = "step_no int, column string, rows_before bigint, rows_after bigin
 RECIPE_COLUMNS = ["CouponUsed", "HourSpendOnApp", "WarehouseToHome", "Tenure", "DaySinceLastOrder", "OrderAmountHikeFromlastYear", "OrderCount"]
 
 
-def _null_counts(df: DataFrame) -> dict:
-    """Rows, and nulls of each column of the recipe."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(q(c).isNull()).alias(c) for c in RECIPE_COLUMNS]).first().asDict()
+def _counted(df: DataFrame, seen: Observation) -> DataFrame:
+    """The same rows; whatever job reads them also counts them, and the nulls of each column of the recipe."""
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count(F.when(q(c).isNull(), 1)).alias(c) for c in RECIPE_COLUMNS])
 
 
 def run_clean_recipe(df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -212,19 +220,25 @@ def run_clean_recipe(df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]
 
     Statistics use the rows present at their step: the mean of app hours is
     taken before the distance filter, the later medians and means after it.
-    Every count in the audit is measured on the rows that enter or leave the step.
+    Every count in the audit is measured on the rows that enter or leave the
+    step, while the cleaned table is written.
     """
+
+    def fill(rows: DataFrame, values: dict) -> DataFrame:
+        return rows.withColumns({c: F.coalesce(clean_double(q(c)), F.lit(v).cast("double")) for c, v in values.items()})
+
     app_mean = C.fill_values(df, ["HourSpendOnApp"], "mean")["HourSpendOnApp"]
     first = {"CouponUsed": 0.0, "HourSpendOnApp": app_mean}
-    filled = df.withColumns({c: F.coalesce(clean_double(q(c)), F.lit(v).cast("double")) for c, v in first.items()})
-    kept = C.filter_rows(filled, q("WarehouseToHome") <= 36.0)
+    near = q("WarehouseToHome") <= 36.0
+    kept = C.filter_rows(fill(df, first), near)
     second = C.fill_values(kept, ["Tenure", "DaySinceLastOrder"], "median") | C.fill_values(
         kept, ["OrderAmountHikeFromlastYear", "OrderCount"], "mean"
     )
-    cleaned = written(
-        kept.withColumns({c: F.coalesce(q(c), F.lit(v).cast("double")) for c, v in second.items()}), f"{out_dir}/cleaned"
-    )
-    at = [_null_counts(d) for d in (df, filled, kept, cleaned)]
+    seen = [Observation() for _ in range(4)]
+    filled = _counted(fill(_counted(df, seen[0]), first), seen[1])
+    kept = _counted(C.filter_rows(filled, near), seen[2])
+    cleaned = written(_counted(fill(kept, second), seen[3]), f"{out_dir}/cleaned")
+    at = [s.get for s in seen]
     values = {**first, "WarehouseToHome": 36.0, **second}
     steps = []
     for i, c in enumerate(RECIPE_COLUMNS):
