@@ -5,7 +5,8 @@ Pieces are dealt to tasks by hash; each task runs best-fit decreasing and
 compares its number of sequences with a lower bound from dual-feasible
 functions. The sequences that keep a task above its bound, and its emptiest
 one, are opened again. Their pieces meet those of other tasks in the next,
-much smaller round, until one task holds all that is open.
+much smaller round, until one task holds all that is open or a round hardly
+saves a sequence. No task ever gets many more than ``PIECES_PER_TASK``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from churnscope.sources.tables import read_table
 LENGTH = 2048
 END_ID = 0
 PIECES_PER_TASK = 50_000
+PARTS = 32  # the finest division of a sequence that the lower bound tries
 RANKS_FILE = "byte_bpe_50k.tiktoken"  # the vocabulary of byte_bpe_50k.json, for a faster encoder of the same ids
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -96,15 +98,22 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """No packing of these lengths needs fewer sequences.
 
-    For each cut up to half the capacity, lengths below it count nothing and
-    those that leave less than it free count a whole sequence.
+    Two families of dual-feasible functions. For each cut up to half the
+    capacity, lengths below it count nothing and those that leave less than it
+    free count a whole sequence. And for each k, a length counts as many k-th
+    parts of a sequence as it exceeds (k + 1)-th parts.
     """
     n = np.bincount(lengths, minlength=capacity + 1)
     count, total = np.cumsum(n), np.cumsum(n * np.arange(capacity + 1))
     cut = np.arange(capacity // 2 + 1)
     below = np.where(cut > 0, total[np.maximum(cut - 1, 0)], 0)
     filled = (count[-1] - count[capacity - cut]) * capacity + total[capacity - cut] - below
-    return int(-(-filled.max() // capacity))
+    least = -(-filled.max() // capacity)
+    sizes = np.flatnonzero(n)
+    for k in range(1, PARTS):
+        parts, rest = np.divmod((k + 1) * sizes, capacity)
+        least = max(least, -(-(n[sizes] * np.where(rest == 0, k * sizes, parts * capacity)).sum() // (k * capacity)))
+    return int(least)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +160,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = LENGTH)
     out_schema = ", ".join(f"`{n}` {t}" for n, t in rows.dtypes) + ", sequence_id long, offset long, _open boolean"
     rows = rows.checkpoint()
     keys, settled, first = rows.columns, [], 0
-    count = rows.count()
+    count, opened = rows.count(), None
 
     def one_task(tasks, first):
         def run(key, table):
@@ -167,13 +176,14 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = LENGTH)
         tasks = -(-count // PIECES_PER_TASK) or 1
         dealt = rows.withColumn("_task", F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys], F.lit(first)), F.lit(tasks)))
         packed = dealt.groupBy("_task").applyInArrow(one_task(tasks, first), out_schema).checkpoint()
-        settled.append(packed.where("not _open").drop("_open"))
         first += tasks
-        if tasks == 1:
+        starts = F.col("offset") == 0  # one row of each sequence
+        made, again, count = packed.agg(F.count_if(starts), F.count_if(starts & F.col("_open")), F.count_if("_open")).first()
+        if tasks == 1 or not count or (opened is not None and opened - made < tasks):
+            settled.append(packed.drop("_open"))
             break
-        rows = packed.where("_open").select(*[f"`{k}`" for k in keys])
-        left = rows.count()
-        count = min(left, count // 2)  # larger tasks if little was settled, so that the rounds end
+        settled.append(packed.where("not _open").drop("_open"))
+        rows, opened = packed.where("_open").select(*[f"`{k}`" for k in keys]), again
     out = settled[0]
     for more in settled[1:]:
         out = out.unionByName(more)

@@ -134,6 +134,31 @@ def test_packing_is_whole_and_near_its_bound(spark, docs, monkeypatch):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_no_task_packs_all_that_hardly_fits(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 500)
+    pieces = spark.range(5000).selectExpr("id", "700 + pmod(xxhash64(id), 301) AS length")  # two to a sequence, never three
+    packed = packing.pack(pieces).cache()
+    assert packed.count() == 5000 and packed.select("sequence_id").distinct().count() <= 2501
+    assert packed.groupBy(F.shiftright("sequence_id", 32)).count().agg(F.max("count")).first()[0] < 750
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_packing_bound_never_exceeds_the_best(seed):
+    rng = np.random.default_rng(seed)
+
+    def fewest(lengths, free, capacity):
+        if not lengths:
+            return len(free)
+        size, *rest = lengths
+        options = [fewest(rest, (*free[:i], f - size, *free[i + 1 :]), capacity) for i, f in enumerate(free) if f >= size]
+        return min([*options, fewest(rest, (*free, capacity - size), capacity)])
+
+    for _ in range(40):
+        capacity = int(rng.integers(2, 30))
+        lengths = rng.integers(1, capacity + 1, rng.integers(1, 7))
+        assert packing.lower_bound(lengths, capacity) <= fewest(lengths.tolist(), (), capacity)
+
+
 def test_long_runs_of_white_space_are_encoded(spark):
     text = "a{}b <|endoftext|>"
     docs = spark.createDataFrame([(1, text.format(" " * 1_200_000))], "doc_id long, text string")
