@@ -1,11 +1,10 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Vectors are cut into blocks. Next to its exact vectors, each block holds a
-grid cell per component, one byte each. A search scans the cells for an upper
-and a lower bound of every score, and then reads exact vectors in the order
-of their upper bounds until the k-th best score can't be beaten. Queries are
-blocks too, and every pair of blocks is one unit of work, so memory is
-bounded and no pairs of vectors are made.
+The file has two tables: exact vectors, and blocks of grid cells with one byte
+per component. A search scans the cells alone, in pairs of a block and a block
+of queries, for an upper and a lower bound of every score. Exact vectors are
+then read in the order of their upper bounds: first the k most promising of
+each query, and after them only those that can still beat the k-th result.
 """
 
 from __future__ import annotations
@@ -16,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnscope.functions.prefix import reused
+from churnscope.session import new_output_dir
+from churnscope.sources.files import written
 from churnscope.sources.tables import read_table
 
 K = 10
@@ -23,72 +25,105 @@ SCALE = 1024
 BLOCK = 8192  # candidate vectors
 QUERY_BLOCK = 512
 CELLS = 256
-READ = 64  # exact vectors read at a time
+BLOCKS_PER_TASK = 4
 
 
-def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = SCALE) -> DataFrame:
-    """``id`` and ``vector``: each component times ``scale``, rounded down. Rows whose vector or a component is null or not finite are left out."""
+def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = SCALE, *others: str) -> DataFrame:
+    """``id``, ``vector`` and the columns ``others``; in a vector, each component is multiplied by ``scale`` and rounded down. Rows whose vector or a component is null or not finite are left out."""
     usable = F.col(vector_col).isNotNull() & ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return vectors.where(F.coalesce(usable, F.lit(False))).select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"))
+    return vectors.where(F.coalesce(usable, F.lit(False))).select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"), *others)
 
 
-def blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """``ids`` and ``data`` (64-bit integers) of up to ``size`` vectors of one dimension ``dim`` per row."""
+def blocks(vectors: DataFrame, size: int, pack, schema: str) -> DataFrame:
+    """One row for up to ``size`` vectors of one dimension: what ``pack`` makes of their places, ids and components."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches):
-        kept: dict[int, tuple[list, list]] = {}
+        kept: dict[int, list] = {}
 
-        def row(dim, ids, data):
-            return pa.record_batch([pa.array([dim], pa.int32()), pa.array([np.array(ids, np.int64).tobytes()]), pa.array([np.array(data, np.int64).tobytes()])], ["dim", "ids", "data"])
+        def row(rows):
+            places, ids, data = zip(*rows, strict=True)
+            values = pack(np.array(places, np.int64), np.array(ids, np.int64), np.array(data, np.int64))
+            return pa.record_batch([pa.array([v.tobytes() if isinstance(v, np.ndarray) else v]) for v in values], names)
 
         for batch in batches:
-            for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids, data = kept.setdefault(len(v), ([], []))
-                ids.append(i)
-                data.append(v)
-                if len(ids) == size:
-                    yield row(len(v), *kept.pop(len(v)))
-        for dim, (ids, data) in kept.items():
-            yield row(dim, ids, data)
+            for r in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows = kept.setdefault(len(r[2]), [])
+                rows.append(r)
+                if len(rows) == size:
+                    yield row(kept.pop(len(r[2])))
+        for rows in kept.values():
+            yield row(rows)
 
-    return vectors.mapInArrow(run, "dim int, ids binary, data binary")
+    return vectors.select("place", "id", "vector").mapInArrow(run, schema)
 
 
 def quantise(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cell of every component, and per component the centre of cell 0 and the width of a cell."""
+    """The cell of every component, and per component the lowest value and the width of a cell."""
     low, high = data.min(axis=0), data.max(axis=0)
     width = (high - low) // CELLS + 1
-    return ((data - low) // width).astype(np.uint8), low + (width - 1) / 2, width
+    return ((data - low) // width).astype(np.uint8), low, width
 
 
-def search_block(query_ids, queries, ids, data, k: int):
-    """The k best of one block for each query, as (query, vector, score); the query's own row never counts."""
-    cells, centre, width = quantise(data)
-    approximate = (cells * width + centre) @ queries.T.astype(np.float64)
+def copies_before(ids: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each vector, how many smaller ids in the block have an equal one."""
+    group = np.unique(data, axis=0, return_inverse=True)[1].ravel()
+    order = np.lexsort((ids, group))
+    new_group = np.diff(group[order], prepend=-1) != 0
+    number = np.cumsum(new_group | np.concatenate([[True], ids[order][1:] != ids[order][:-1]]))
+    out = np.empty(len(ids), np.int64)
+    out[order] = number - np.maximum.accumulate(np.where(new_group, number, 0))
+    return out
+
+
+def approximation_file(vectors: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``vectors`` (with ``id`` and ``vector``) and their cells below ``path``; return both tables."""
+    exact = written(vectors.withColumn("place", F.monotonically_increasing_id()), f"{path}/exact")
+
+    def pack(places, ids, data):
+        return data.shape[1], places, ids, copies_before(ids, data), *quantise(data)
+
+    schema = "dim long, places binary, ids binary, copies binary, cells binary, low binary, width binary"
+    return exact, written(blocks(exact, BLOCK, pack, schema), f"{path}/cells")
+
+
+def possible(query_ids, queries, ids, copies, cells, low, width, k: int):
+    """Per query: its number, the vectors of a block that may be among its k best, and their lower and upper bounds."""
+    approximate = (cells * width + (low + (width - 1) / 2)) @ queries.T.astype(np.float64)
     # Half a cell each way, and room for rounding.
-    slack = np.abs(queries) @ ((width - 1) / 2) + 1 + 1e-12 * np.abs(queries).sum(axis=1) * np.abs(data).max()
-    out = []
+    largest = np.maximum(np.abs(low), np.abs(low + CELLS * width)).max()
+    slack = np.abs(queries) @ ((width - 1) / 2) + 1 + 1e-12 * np.abs(queries).sum(axis=1) * largest
     for j, q in enumerate(query_ids):
-        upper = approximate[:, j] + slack[j]
-        upper[ids == q] = -np.inf
-        n = min(k, int((upper > -np.inf).sum()))
-        if not n:
-            continue
-        # The k-th best lower bound rules out whatever can't reach it.
-        least = np.partition(upper, len(upper) - n)[len(upper) - n] - 2 * slack[j]
-        near = np.flatnonzero(upper >= least)
-        near = near[np.argsort(-upper[near], kind="stable")]
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for a in range(0, len(near), READ):
-            if len(best) == n and upper[near[a]] < best[-1]:
-                break
-            read = near[a : a + READ]
-            best, best_ids = np.concatenate([best, data[read] @ queries[j]]), np.concatenate([best_ids, ids[read]])
-            order = np.lexsort((best_ids, -best))[:n]
-            best, best_ids = best[order], best_ids[order]
-        out.append((np.full(len(best), q), best_ids, best))
-    return out
+        # Of equal vectors the smallest ids win: k, and the query's own.
+        usable = np.flatnonzero((ids != q) & (copies <= k))
+        middle = approximate[usable, j]
+        if len(usable) > k:
+            near = middle + 2 * slack[j] >= np.partition(middle, len(middle) - k)[len(middle) - k]
+            usable, middle = usable[near], middle[near]
+        yield j, usable, middle - slack[j], middle + slack[j]
+
+
+def scan_cells(cells: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query``, ``place`` and ``upper`` bound of every pair that may be among the k best, by the cells alone."""
+    asked = blocks(queries, QUERY_BLOCK, lambda places, ids, data: (data.shape[1], places, ids, data), "_dim long, _places binary, _ids binary, _data binary")
+    names = ["query", "place", "lower", "upper"]
+
+    def run(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                if r["dim"] != r["_dim"]:
+                    continue
+                load = lambda name, kind=np.int64: np.frombuffer(r[name], kind)
+                places, query_places = load("places"), load("_places")
+                block = load("ids"), load("copies"), load("cells", np.uint8).reshape(-1, r["dim"]), load("low"), load("width")
+                for j, at, lower, upper in possible(load("_ids"), load("_data").reshape(-1, r["dim"]), *block, k):
+                    yield pa.record_batch([pa.array(np.full(len(at), query_places[j])), pa.array(places[at]), pa.array(lower), pa.array(upper)], names)
+
+    dealt = cells.repartition(cells.count() // BLOCKS_PER_TASK + 1)
+    near = dealt.crossJoin(reused(asked)).mapInArrow(run, "query long, place long, lower double, upper double")  # of blocks, not of vectors
+    whole = Window.partitionBy("query").orderBy(F.desc("lower")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return near.withColumn("least", F.nth_value("lower", k).over(whole)).where("least IS NULL OR upper >= least").select("query", "place", "upper")
 
 
 def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = K, scale: int = SCALE) -> DataFrame:
@@ -97,26 +132,27 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     Queries are the rows for which ``is_query`` holds; a query never finds
     rows with its own id. Ties go to the smaller id. Vectors are compared with
     those of the same dimension. Rows without an id or a usable vector take no
-    part. Fewer than k others: all of them.
+    part. Fewer than k others: all of them. An id on several query rows gets
+    the k best results of all these rows together.
     """
-    usable = vectors.where(F.col(id_col).isNotNull())
-    asked = integer_vectors(usable.where(is_query), id_col, vector_col, scale)
-    asked = asked.repartition(asked.count() // QUERY_BLOCK + 1)
-    held = blocks(integer_vectors(usable, id_col, vector_col, scale), BLOCK)
-    pairs = held.crossJoin(blocks(asked, QUERY_BLOCK).toDF("_dim", "_ids", "_data")).where("dim = _dim and dim > 0")  # of blocks, not of vectors
-
-    def run(batches):
-        for batch in batches:
-            for r in range(batch.num_rows):
-                dim, ids, data, _, query_ids, queries = (batch.column(c)[r].as_py() for c in range(6))
-                load = lambda x: np.frombuffer(x, np.int64)
-                found = search_block(load(query_ids), load(queries).reshape(-1, dim), load(ids), load(data).reshape(-1, dim), k)
-                if found:
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query_id", id_col, "score"])
-
-    found = pairs.mapInArrow(run, f"query_id long, `{id_col}` long, score long")
+    usable = vectors.where(F.col(id_col).isNotNull()).withColumn("_query", F.coalesce(is_query, F.lit(False)))
+    whole = integer_vectors(usable, id_col, vector_col, scale, "_query").where(F.size("vector") > 0)
+    exact, cells = approximation_file(whole, new_output_dir(vectors.sparkSession, "vectors"))
+    queries = exact.where("_query")
+    asked = queries.select(F.col("place").alias("query"), F.col("id").alias("query_id"), F.col("vector").alias("_vector"))
+
+    turn = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("upper"), "place"))
+    near = reused(scan_cells(cells, queries, k).withColumn("turn", turn))
+
+    def read(pairs: DataFrame) -> DataFrame:
+        product = F.aggregate(F.zip_with("vector", "_vector", lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+        return pairs.select("query", "place").join(exact, "place").join(asked, "query").select("query", "query_id", F.col("id").alias(id_col), product.alias("score"))
+
+    first = reused(read(near.where(F.col("turn") <= k)))
+    reached = first.groupBy("query").agg(F.min("score").alias("reached"))
+    more = read(near.where(F.col("turn") > k).join(reached, "query").where("upper >= reached"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_col))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
+    return first.unionByName(more).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

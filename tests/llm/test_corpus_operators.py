@@ -192,6 +192,23 @@ def test_search_is_exact(spark, monkeypatch):
     assert got == want
 
 
+def test_blocks_that_cannot_win_are_not_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_search, "BLOCK", 50)
+    rng = np.random.default_rng(6)
+    near, far = rng.integers(900, 1000, (100, 4)), rng.integers(-1000, -900, (300, 4))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([near, far]))], "id long, vector array<long>")
+    exact, cells = vector_search.approximation_file(rows, str(tmp_path))
+    found = vector_search.scan_cells(cells, exact.where("id < 3"), k=5).join(exact, "place")
+    assert found.groupBy("query").count().where("count >= 5").count() == 3
+    assert found.where("id >= 100").isEmpty() and found.count() < 3 * 50
+
+
+def test_repeated_query_ids_share_their_results(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 0.0]), (2, [0.0, 2.0]), (3, [0.0, 0.0])], "vec_id long, embedding array<double>")
+    got = vector_search.top_k(rows, F.col("vec_id") == 0, k=2, scale=1).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 3), (0, 2, 2, 2)]
+
+
 def test_urls(spark):
     link = '<a href="{}">x</a>'
     pages = [
