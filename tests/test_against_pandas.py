@@ -169,3 +169,16 @@ def test_features_of_errors(spark, sf0001, profiled):
             both = rows[[f, "is_error"]].dropna().astype(float)
             if both[f].nunique() > 1 and both["is_error"].nunique() > 1:
                 assert correlation[run, f]["r"] == pytest.approx(both[f].corr(both["is_error"]), abs=1e-6)
+
+
+def test_cleaning_audit(spark, sf0001, table):
+    audit = by(CU.transform_audit(spark, sf0001), "column")
+    filled = table.assign(CouponUsed=table["CouponUsed"].fillna(0), HourSpendOnApp=table["HourSpendOnApp"].fillna(table["HourSpendOnApp"].mean()))
+    kept = filled[filled["WarehouseToHome"] <= 36]
+    for column, row in audit.items():
+        before = table if row["step_no"] <= 2 else filled if row["step_no"] == 3 else kept
+        after = kept if row["step_no"] >= 3 else filled
+        assert (row["rows_before"], row["rows_after"]) == (len(before), len(after))
+        assert row["nulls_before"] == before[column].isna().sum() and row["nulls_after"] == 0
+    assert audit["Tenure"]["value"] == kept["Tenure"].median()
+    assert audit["OrderCount"]["value"] == pytest.approx(kept["OrderCount"].mean())
