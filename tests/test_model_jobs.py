@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.operators.profile import iqr_outliers
-from churnscope.plans import training, tuning
+from churnscope.operators.train import fit_model, score
+from churnscope.plans import customers, training, tuning
 from churnscope.sources import tables
 
 SMALL = {
@@ -38,6 +39,15 @@ def test_calibrated_evaluation_of_a_saved_training(spark, sf0001, tmp_path):
     assert metrics["recall"] == pytest.approx(hit)
 
 
+@pytest.mark.parametrize("family", ["logistic_regression", "random_forest"])
+def test_models_score_rows_after_the_cleaning_recipe_ran(spark, sf0001, tmp_path, family):
+    session = spark.newSession()  # what the recipe leaves behind in a session stays out of the other tests
+    customers.run_clean_recipe(tables.customers(session, sf0001), str(tmp_path))
+    rows = session.range(60).selectExpr("id", "CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 7 > 3 AS INT) AS y", "'a' AS kind")
+    model, _ = fit_model(rows, family, {"n_estimators": 3, "max_depth": 2}, "y", ["x"], ["kind"])
+    assert score(model, rows, ["id"]).where("probability BETWEEN 0 AND 1").count() == 60
+
+
 def test_outliers_lie_strictly_outside_the_fences(spark):
     rows = spark.createDataFrame([(i, float(x)) for i, x in enumerate([1, 2, 3, 4, 5, 8, 9])] + [(7, None)], "CustomerID long, x double")
     # quartiles 2.5 and 6.5: fences -3.5 and 12.5
