@@ -56,3 +56,9 @@ def test_rank_correlation_with_nulls_ties_and_constants(spark):
 def test_rank_correlation_of_an_empty_table(spark):
     rows = spearman_matrix(spark.createDataFrame([], "a double, b int"), ["a", "b"]).collect()
     assert len(rows) == 4 and all(r["rho"] is None and r["n"] == 0 for r in rows)
+
+
+def test_only_frequent_values_have_their_ranks_broadcast(spark, capsys):
+    rows = spark.range(5000).selectExpr("id", "id % 3 AS few")
+    spearman_matrix(rows, ["id", "few"]).explain()
+    assert "SortMergeJoin [c#" in capsys.readouterr().out
