@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import linear as L
 from churnscope.operators import requests as R
-from churnscope.streaming.scoring import append, request_files
+from churnscope.streaming.scoring import BATCH_BYTES, append, request_files
 
 WHEN = ["hour", "channel"]
 DELIVERIES = "hour timestamp, channel string, day date"
 REQUESTS = "hour timestamp, channel string, valid boolean, prediction int, probability double, day date"
 
 
-def start_monitor(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str, files_per_batch: int = 1):
+def start_monitor(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str, batch_bytes: int = BATCH_BYTES):
     """Start both fact streams over the requests available now; returns their handles."""
     slot = {"hour": F.date_trunc("hour", "received_at"), "day": F.to_date("received_at")}
-    rows = request_files(spark, source, schema, files_per_batch)
+    rows = request_files(spark, source, schema, batch_bytes)
     deliveries = rows.withColumns(slot).select(*WHEN, "day")
-    parsed = R.parse_payloads(request_files(spark, source, schema, files_per_batch).dropDuplicates(["request_id"]), features)
+    parsed = R.parse_payloads(request_files(spark, source, schema, batch_bytes).dropDuplicates(["request_id"]), features)
     scored = L.score(parsed.withColumns(slot), run, [*WHEN, "day", "valid"])
     requests = scored.select(
         *WHEN, "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in ("prediction", "probability")], "day"
@@ -48,8 +48,8 @@ def monitor_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def monitor_until_caught_up(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Take in every request available now and return the monitor."""
-    for query in start_monitor(spark, source, schema, features, run, out_dir, files_per_batch):
+    for query in start_monitor(spark, source, schema, features, run, out_dir, batch_bytes):
         query.awaitTermination()
     return monitor_table(spark, out_dir)

@@ -33,8 +33,12 @@ def stream_source(path: str) -> str:
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def request_files(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source(source))
+BATCH_BYTES = 1 << 30
+
+
+def request_files(spark: SparkSession, source: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files as a stream, in batches by size: every batch costs a round of tasks and their reports, however many files it holds."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(stream_source(source))
 
 
 def append(df: DataFrame, out_dir: str, name: str, *partition_by: str, available_now: bool = True):
@@ -51,9 +55,9 @@ def append(df: DataFrame, out_dir: str, name: str, *partition_by: str, available
 
 
 def start_scoring(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str,
-                  files_per_batch: int = 1, available_now: bool = True):
+                  batch_bytes: int = BATCH_BYTES, available_now: bool = True):
     """Start the scoring and quarantine queries; returns both StreamingQuery handles."""
-    once = request_files(spark, source, schema, files_per_batch).dropDuplicates(["request_id"])
+    once = request_files(spark, source, schema, batch_bytes).dropDuplicates(["request_id"])
     parsed = R.parse_payloads(once, features)
     scored = L.score(parsed.where("valid"), run, ["request_id", "customer_id"]).select(
         "request_id", "customer_id", "run_id", "probability", "prediction"
@@ -63,9 +67,9 @@ def start_scoring(spark: SparkSession, source: str, schema, features, run: L.Lin
 
 
 def run_until_caught_up(spark: SparkSession, source: str, schema, features, run: L.LinearRun, out_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every request available now and return the scored sink."""
-    q1, q2 = start_scoring(spark, source, schema, features, run, out_dir, files_per_batch)
+    q1, q2 = start_scoring(spark, source, schema, features, run, out_dir, batch_bytes)
     q1.awaitTermination()
     q2.awaitTermination()
     return spark.read.parquet(f"{out_dir}/scored")
