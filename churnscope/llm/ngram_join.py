@@ -255,15 +255,25 @@ def scan_lists(packed: DataFrame, tasks: int, boundary: int, percent: int) -> Da
 
 
 def token_arrays(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """``node`` and its whole set as an array, for the documents whose ids are in ``wanted``."""
+    """``node`` and its whole set as an array, for the documents whose ids are in ``wanted``.
+
+    Texts are the largest part of the input, so they aren't shuffled: the ids
+    are broadcast as a bit table. A few more documents may come out.
+    """
+    ids = wanted.select("id").where("id is not null")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(ids, ids.count()))
+
+    def chosen(batches):
+        for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
+            yield batch.filter(pa.array(flagged(table.value, batch.column(0).to_numpy().view(np.uint64))))
 
     def run(batches):
-        for _, sets in _sets_in(batches, width):
+        for _, sets in _sets_in(chosen(batches), width):
             keys = pa.array([set_key(s)[0] for s in sets], pa.int64())
             yield pa.record_batch([keys, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "tokens"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.join(wanted.select("id").distinct(), "id", "left_semi")
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return rows.mapInArrow(run, "node long, tokens array<long>").dropDuplicates(["node"])
 
 

@@ -59,6 +59,22 @@ def test_near_duplicates(docs, monkeypatch, long_list):
     assert len(set(group.values())) < len(group) - 5
 
 
+def test_texts_are_not_shuffled_to_find_their_sets(spark):
+    long = " ".join(random.Random(4).choices(WORDS, k=60_000))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, long), (None, long), (-3, "a b c")], "doc_id long, text string")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: set(blocks.getAllFiles().mkString("\n").split("\n"))
+    before, threshold = files(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with many ids
+    try:
+        ids = spark.createDataFrame([(1,), (-3,), (None,)], "id long")
+        sets = ngram_join.token_arrays(docs, ids, "doc_id", "text", 5).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(len(r["tokens"]) for r in sets) == [1, 2]
+    assert sum(os.path.getsize(f) for f in files() - before if os.path.isfile(f)) < len(long) / 10
+
+
 def test_components_of_odd_edges(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (3, 5), (9, 8), (7, 7), (8, 9), (None, 3), (3, 20), (20, 11)], "x long, y long")
     assert dict(map(tuple, components.connected_components(edges).collect())) == {4: 3, 5: 3, 9: 8, 20: 3, 11: 3}
