@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EDGES_PER_TASK = 500_000  # a step over fewer edges is a single task without a shuffle
+EDGES_PER_TASK = 500_000  # the joins of a step over fewer edges are a single task without a shuffle
+
+
+def _both(one: tuple[str, str], other: tuple[str, str]) -> Column:
+    """Two edges for every row. Unlike a union, this keeps a single partition single, so a join after it needs no shuffle."""
+    return F.inline(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in (one, other)]))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(_both(("a", "b"), ("b", "a")))
     low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    out = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    out = both.where("b > a").join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return out.where("a != b").distinct()
 
 
@@ -20,8 +25,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie a node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     low = down.groupBy("a").agg(F.min("b").alias("low"))
-    moved = down.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(low.select("a", F.col("low").alias("b"))).distinct()
+    return down.join(low.hint("merge"), "a").select(_both(("a", "low"), ("b", "low"))).where("a != b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tasks = now.count() // EDGES_PER_TASK + 1
     seen = None
     while True:
-        now = _small_star(_large_star(now.coalesce(tasks))).checkpoint()
+        now = _small_star(_large_star(now.coalesce(tasks)).coalesce(tasks)).checkpoint()
         mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -20,7 +20,8 @@ def bit_table(ids: DataFrame, count: int) -> np.ndarray:
     place = F.pmod(F.col(ids.columns[0]), F.lit(bits)) + 1
     blocks = ids.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     table = np.zeros(bits // 8, dtype=np.uint8)
-    for r in blocks.toLocalIterator():  # bits / 32768 rows at most
+    # At most bits / 32768 rows. In one partition, as each partition would be fetched by a job of its own.
+    for r in blocks.repartition(1).toLocalIterator():
         found = np.frombuffer(r["bits"], dtype=np.uint8)
         table[(r["block"] - 1) * len(found) : r["block"] * len(found)] = found
     return table

@@ -11,7 +11,7 @@ import oracle
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.llm import components, decontaminate, line_dedup, ngram_join, packing, sharding, url_trust, vector_search
+from churnscope.llm import components, decontaminate, flags, line_dedup, ngram_join, packing, sharding, url_trust, vector_search
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -260,3 +260,16 @@ def test_hash_of_words_is_stable():
     words, first = hasher.hash([b"a bb ccc", b"", b"ccc bb"])
     assert first.tolist() == [0, 3, 3, 5] and words[2] == words[3] and words[1] == words[4] and len(set(words.tolist())) == 3
     assert hashlib.md5(words.tobytes()).digest() == hashlib.md5(hasher.hash([b"a", b"bb", b"ccc ccc", b"bb"])[0].tobytes()).digest()
+
+
+def test_a_bit_table_takes_few_jobs(spark):
+    """However many shuffle partitions there are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ids = [3, 64, 70_000]
+    session.sparkContext.setJobGroup("bit table", "")
+    table = flags.bit_table(session.createDataFrame([(i,) for i in ids], "id long"), len(ids))
+    session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert flags.flagged(table, np.array([3, 4, 64, 70_000, 70_001], dtype=np.uint64)).tolist() == [True, False, True, True, False]
+    assert len(session.sparkContext.statusTracker().getJobIdsForGroup("bit table")) < 10
