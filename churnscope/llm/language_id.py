@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnscope.llm.sums import SCHEMA, summed, vector_rows
 from churnscope.llm.text import chunks_by_size
 from churnscope.sources.tables import read_table
 
@@ -72,6 +73,12 @@ class LanguageModel:
         return names, np.where(known, chance.max(axis=1) / chance.sum(axis=1), 0)
 
 
+def model_of_counts(names: Sequence[str], counts: np.ndarray, documents: Sequence[int]) -> LanguageModel:
+    """A model from counts of n-grams (BUCKETS x languages) and of documents per language."""
+    share = np.maximum(np.array(documents, dtype=np.float64), 1)
+    return LanguageModel(list(names), np.log(counts / counts.sum(axis=0)).astype(np.float32), np.log(share / share.sum()))
+
+
 def fit_language_model(texts: Sequence[str], languages: Sequence[str]) -> LanguageModel:
     """Count n-grams per language, with half a count added to every bucket."""
     names = sorted(set(languages)) or [UNKNOWN]
@@ -79,8 +86,25 @@ def fit_language_model(texts: Sequence[str], languages: Sequence[str]) -> Langua
     for text, language in zip(texts, languages, strict=True):
         rows, _ = ngram_buckets([text])
         counts[:, names.index(language)] += np.bincount(rows.ravel(), minlength=BUCKETS)
-    share = np.array([max(1, sum(x == n for x in languages)) for n in names], dtype=np.float64)
-    return LanguageModel(names, np.log(counts / counts.sum(axis=0)).astype(np.float32), np.log(share / share.sum()))
+    return model_of_counts(names, counts, [sum(x == n for x in languages) for n in names])
+
+
+def fit_language_model_on(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """The same model from every row with a text and a language, counted by Spark."""
+
+    def run(batches):
+        counts = {}
+        for batch in batches:
+            for text, language in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                mine = counts.setdefault(language, np.zeros(BUCKETS + 1))
+                mine[:-1] += np.bincount(ngram_buckets([text])[0].ravel(), minlength=BUCKETS)
+                mine[-1] += 1
+        yield from vector_rows(counts)
+
+    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    found = summed(rows.mapInArrow(run, SCHEMA)) or {UNKNOWN: np.zeros(BUCKETS + 1)}
+    names = sorted(found)
+    return model_of_counts(names, np.stack([found[n][:-1] for n in names], axis=1) + 0.5, [found[n][-1] for n in names])
 
 
 def language_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
