@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.flags import bit_table, flagged
 from churnscope.llm.language_id import LanguageModel, fit_language_model, fit_language_model_on, is_held_out
 from churnscope.llm.sums import SCHEMA, summed, vector_rows
 from churnscope.llm.text import ALNUM, WordHasher, chunks_by_size
 from churnscope.sources.tables import read_table
 
 THRESHOLD = 0.3  # scores from here on are toxic
-ROWS_PER_TASK = 1 << 14  # labelled documents that one copy of the network learns from
+ROWS_PER_TASK = 1 << 14  # labelled documents that one copy of the network learns from; more where Spark merges small partitions
 LEVELS = 64  # steps of a threshold, to one of log-odds
 BUCKETS = 1 << 15
 STEM_BYTES = 4
@@ -198,28 +199,32 @@ def fit_toxicity(texts: Sequence[str], labels: Sequence[int], languages: Sequenc
     return ToxicityModel(network, finder, cuts, best_cut(raw, y))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, ``lang`` and ``toxic`` of every labelled document with a text. Held-out documents never count."""
-    usable = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out("doc_id")).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang").join(usable, "doc_id").where("text is not null")
-
+def hashed_documents(docs: DataFrame, labels: DataFrame, finder: LanguageModel) -> DataFrame:
+    """``toxic``, the predicted ``lang`` and the embedding rows (``words``) of every labelled document with a text.
 
-def hashed_documents(labelled: DataFrame, finder: LanguageModel) -> DataFrame:
-    """``toxic``, the predicted ``lang`` and the embedding rows (``words``) of every labelled document.
-
-    They are a fraction of the texts and are written once, in a random order that is the same in every run.
+    Texts are hashed where they are read, so only these rows, a fraction of
+    the texts, are shuffled and written. Held-out documents never count. The
+    rows stand in a random order that is the same in every run.
     """
+    usable = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out("doc_id")).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    count = usable.count()
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(usable.select(F.xxhash64("doc_id")), count))
+    names = ["doc_id", "place", "lang", "words"]
 
     def run(batches):
         hasher = WordHasher(ALNUM)
         for batch in batches:
+            batch = batch.filter(pa.array(flagged(table.value, batch.column(1).to_numpy().view(np.uint64))))
             texts = batch.column(2).to_pylist()
             words = [word_buckets(hasher, [t.encode("utf-8", "replace")])[0].astype(np.uint16).tobytes() for t in texts]
-            yield pa.record_batch([*batch.columns[:2], pa.array(finder.predict(texts)[0]), pa.array(words, pa.binary())], ["place", "toxic", "lang", "words"])
+            found = finder.predict(texts)[0] if texts else []
+            yield pa.record_batch([*batch.columns[:2], pa.array(found, pa.string()), pa.array(words, pa.binary())], names)
 
-    rows = labelled.select(F.xxhash64("doc_id").alias("place"), "toxic", "text").mapInArrow(run, "place long, toxic int, lang string, words binary")
-    tasks = labelled.select("doc_id").count() // ROWS_PER_TASK + 1
-    return rows.repartition(tasks, "place").sortWithinPartitions("place", "toxic", "words").drop("place").checkpoint()
+    rows = docs.where("text is not null").select("doc_id", F.xxhash64("doc_id"), F.col("text").cast("string"))
+    hashed = rows.mapInArrow(run, f"doc_id {rows.dtypes[0][1]}, place long, lang string, words binary")
+    # A merge join shuffles both sides, so texts are hashed by many tasks even if few copies learn.
+    joined = hashed.join(usable.hint("merge"), "doc_id").coalesce(count // ROWS_PER_TASK + 1)
+    return joined.sortWithinPartitions("place", "toxic", "words").select("toxic", "lang", "words").checkpoint()
 
 
 def _unpacked(words: pa.Array) -> list[np.ndarray]:
@@ -267,9 +272,8 @@ def calibrated_cuts(rows: DataFrame, network: TextCnn) -> tuple[dict[str, float]
 
 def fit_toxicity_on(docs: DataFrame, labels: DataFrame, seed: int = 7) -> ToxicityModel:
     """A model from every labelled document that isn't held out. Without any, every text gets the same low score."""
-    labelled, network = labelled_documents(docs, labels), TextCnn.fresh(seed)
-    finder = fit_language_model_on(labelled)
-    rows = hashed_documents(labelled, finder)
+    network, finder = TextCnn.fresh(seed), fit_language_model_on(docs.where(~is_held_out("doc_id")))
+    rows = hashed_documents(docs, labels, finder)
     count = rows.count()
     if not count:
         return ToxicityModel(network, finder, {}, 10.0)

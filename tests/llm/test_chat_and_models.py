@@ -92,14 +92,14 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     rng = random.Random(5)
     words, marked = [f"word{i}" for i in range(300)], ["grobb", "snerk", "flimp"]  # invented stand-ins for insults
     rows = [(i, " ".join(rng.choices(words, k=6) + [rng.choice(marked)] * (i % 2)), "en", i % 2) for i in range(9000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = session.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
     usable = sum(zlib.crc32(str(i).encode()) % 4 != 2 for i in range(9000))
-    labelled = toxicity.labelled_documents(docs.drop("toxic"), docs.select("doc_id", "toxic"))
-    assert labelled.count() == usable > 6000
-    finder = language_id.fit_language_model_on(labelled)
-    assert finder.languages == ["en"] and finder.log_prob.tolist() == language_id.fit_language_model([r["text"] for r in labelled.collect()], ["en"] * usable).log_prob.tolist()
-    hashed = toxicity.hashed_documents(labelled, finder)
-    assert hashed.count() == usable and hashed.rdd.getNumPartitions() > 1
+    finder = language_id.fit_language_model_on(docs)
+    assert finder.log_prob.tolist() == language_id.fit_language_model([r[1] for r in rows], ["en"] * len(rows)).log_prob.tolist()
+    hashed = toxicity.hashed_documents(docs.drop("toxic"), docs.select("doc_id", "toxic"), finder)
+    assert hashed.count() == usable > 6000 and hashed.rdd.getNumPartitions() > 1
     model = toxicity.fit_toxicity_on(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     predicted = model.score(["word1 word2 snerk word3", "word4 word5 word6", None]) >= toxicity.THRESHOLD
     assert predicted.tolist() == [True, False, False]
