@@ -29,16 +29,21 @@ LEAST_LETTERS = 7
 LEAST_COUNT = 2
 FACTOR = 10  # a word's form is so many times as frequent
 
-NOT_LETTERS = r"[^A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def letter_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` once for every run of Latin letters in the text, which ``run`` holds instead, with A-Z lower-cased."""
+def letter_runs(docs: DataFrame, text_col: str = "text", least_letters: int = 1) -> DataFrame:
+    """The rows of ``docs`` once for every run of Latin letters in the text, which ``run`` holds instead, with A-Z lower-cased.
+
+    Runs of fewer than ``least_letters`` are left out. The long ones are matched
+    alone, which is much faster than to split the text at everything else.
+    """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "run")]
-    runs = docs.select(*kept, F.explode(F.split(F.col(text_col), NOT_LETTERS, -1)).alias("run")).where("run != ''")
+    found = F.regexp_extract_all(F.col(text_col), F.lit(f"{LETTERS}{{{least_letters},}}"), F.lit(0))
+    runs = docs.select(*kept, F.explode(found).alias("run"))
     return runs.withColumn("run", ascii_lower(F.col("run")))
 
 

@@ -89,6 +89,8 @@ def test_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "ÀB-c3d\nÉÿ Ω x"), (2, None), (3, ""), (4, "Same same Same")], "id int, text string")
     runs = spelling_variants.letter_runs(docs)
     assert sorted(map(tuple, runs.collect())) == sorted([(1, "Àb"), (1, "c"), (1, "d"), (1, "Éÿ"), (1, "x"), *[(4, "same")] * 3])
+    long_runs = spelling_variants.letter_runs(docs, least_letters=2)
+    assert sorted(map(tuple, long_runs.collect())) == sorted([(1, "Àb"), (1, "Éÿ"), *[(4, "same")] * 3])
     counted = spelling_variants.counted_words(runs.withColumnRenamed("run", "word"), least_letters=2)
     assert [tuple(r) for r in counted.collect()] == [("same", 3)]
     assert spelling_variants.spelling_variants(counted.limit(0)).isEmpty()
